@@ -88,30 +88,46 @@ def running_sum(df: DataFrame, order: list[str], value, out, by: list[str] | Non
                 inclusive: bool = True, splits: list[float] | None = None) -> DataFrame:
     """Running totals of ``value`` within each ``by`` group in ascending ``order``, exact and distributed.
 
-    ``value`` and ``out`` may be one column name or equally long lists. ``order`` must identify rows within a
-    group (ties are not split). The first order column is range-bucketed; bucket totals become offsets
+    ``value`` and ``out`` may be one column name or equally long lists. Rows tied on ``order`` are summed
+    in an unspecified order among themselves. The first order column is range-bucketed over the whole
+    frame, so a hot ``by`` group is spread over many ``(group, bucket)`` tasks; bucket totals become offsets
     through a window over the small (group, bucket) table. ``splits`` may be given when boundaries for the
     first order column are already known.
     """
+    return running_agg(df, order, value, out, by, inclusive, splits, "sum")
+
+
+def running_max(df: DataFrame, order: list[str], value, out, by: list[str] | None = None,
+                inclusive: bool = True, splits: list[float] | None = None) -> DataFrame:
+    """Running maximum, with the same distribution as :func:`running_sum`; null before the first value."""
+    return running_agg(df, order, value, out, by, inclusive, splits, "max")
+
+
+def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, splits, fn: str) -> DataFrame:
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
+    agg = {"sum": F.sum, "max": F.max}[fn]
     by = list(by or [])
     lead = order[0]
     if splits is None:
         splits = range_splits(df, [lead], [bucket_count(df)])[0]
     staged = add_range_bucket(df, lead, splits, "__b")
-    totals = staged.groupBy(*by, "__b").agg(*[F.sum(v).alias(f"__bt{i}") for i, v in enumerate(values)])
+    totals = staged.groupBy(*by, "__b").agg(*[agg(v).alias(f"__bt{i}") for i, v in enumerate(values)])
     w_tot = (Window.partitionBy(*by).orderBy("__b") if by else Window.orderBy("__b")).rowsBetween(
         Window.unboundedPreceding, -1)
-    # The totals table has at most (groups x buckets) rows; the bucket count is capped.
-    offsets = totals.select(*by, "__b", *[
-        F.coalesce(F.sum(f"__bt{i}").over(w_tot), F.lit(0)).alias(f"__off{i}") for i in range(len(values))])
+    # The totals table has one row per (group, bucket); a group has at most the capped bucket count.
+    offsets = totals.select(*by, "__b", *[agg(f"__bt{i}").over(w_tot).alias(f"__off{i}")
+                                          for i in range(len(values))])
     staged = staged.join(offsets, [*by, "__b"], "inner")
     frame = Window.partitionBy(*by, "__b").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, 0 if inclusive else -1)
-    staged = staged.withColumns({
-        o: F.col(f"__off{i}") + F.coalesce(F.sum(v).over(frame), F.lit(0)) for i, (v, o) in enumerate(zip(values, outs))})
-    return staged.drop("__b", *[f"__off{i}" for i in range(len(values))])
+    if fn == "sum":
+        combined = {o: F.coalesce(F.col(f"__off{i}"), F.lit(0)) + F.coalesce(agg(v).over(frame), F.lit(0))
+                    for i, (v, o) in enumerate(zip(values, outs))}
+    else:
+        combined = {o: F.greatest(F.col(f"__off{i}"), agg(v).over(frame))
+                    for i, (v, o) in enumerate(zip(values, outs))}
+    return staged.withColumns(combined).drop("__b", *[f"__off{i}" for i in range(len(values))])
 
 
 def order_key(col: str, descending: bool) -> Column:
