@@ -28,7 +28,7 @@ def _norm(v):
     if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.tz_convert("UTC").to_pydatetime() if v.tzinfo else v.to_pydatetime()
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v).to_pydatetime()
     return v
 
 
