@@ -52,3 +52,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A path under the shared checkpoint folder for an intermediate table of this run."""
     base = checkpoint_dir(spark)
     return os.path.join(base, name)
+
+
+def active_session() -> SparkSession:
+    """The session of the calling thread, or the process's default session (worker threads have none)."""
+    return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
