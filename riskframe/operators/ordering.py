@@ -19,9 +19,11 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import input_fingerprint
+
 MAX_BUCKETS = 4096
 # Largest number of (primary, tiebreak) keys :func:`keys_at_ranks` brings to the driver per call.
 BAND_LIMIT = 2_000_000
@@ -130,8 +132,7 @@ def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, spli
     return staged.withColumns(combined).drop("__b", *[f"__off{i}" for i in range(len(values))])
 
 
-def order_key(col: str, descending: bool) -> Column:
-    return F.col(col).desc() if descending else F.col(col).asc()
+_SELECTION_CACHE: dict = {}
 
 
 def keys_at_ranks(keys: DataFrame, primary: str, tiebreak: str, fractions: list[float],
@@ -148,7 +149,19 @@ def keys_at_ranks(keys: DataFrame, primary: str, tiebreak: str, fractions: list[
        target rank and how many keys it has;
     3. when every band is proven small (at most ``BAND_LIMIT`` keys), only the band keys are fetched and the
        target is picked from them. Otherwise the distributed :func:`positions` rank is used.
+
+    Without ``rank_fn`` the result is kept for the session, keyed by the input fingerprint, so jobs that
+    split the same table reuse the two boundary keys.
     """
+    if rank_fn is None:
+        key = (input_fingerprint(keys), primary, tiebreak, tuple(fractions))
+        if key not in _SELECTION_CACHE:
+            _SELECTION_CACHE[key] = _select(keys, primary, tiebreak, fractions, None)
+        return _SELECTION_CACHE[key]
+    return _select(keys, primary, tiebreak, fractions, rank_fn)
+
+
+def _select(keys: DataFrame, primary: str, tiebreak: str, fractions: list[float], rank_fn) -> tuple[int, list]:
     eps = SKETCH_ERROR
     probs = []
     for f in fractions:

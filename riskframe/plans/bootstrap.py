@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.bootstrap import bootstrap_summary, paired_bootstrap
+from riskframe.session import scratch_path
 from riskframe.sources.payments import payments_with_split
 from riskframe.sources.tables import ID_COL, LABEL_COL, read_table
 
@@ -23,8 +26,11 @@ def paired_scores(spark: SparkSession, data_dir: str, baseline: int, candidate:
     b = scores.where(F.col("model_version") == candidate).select(ID_COL, F.col("score").alias("candidate_score"))
     rows = pay.where(F.col("split") == split).join(a, ID_COL).join(b, ID_COL).select(
         ID_COL, LABEL_COL, "baseline_score", "candidate_score")
+    # The pairs are indexed, counted and joined to every replicate's draws: write them once.
+    path = scratch_path(spark, f"paired_scores/{uuid.uuid4().hex}")
+    rows.write.mode("overwrite").parquet(path)
     rate = pay.where(F.col("split") == "train").agg(F.avg(F.col(LABEL_COL).cast("double"))).first()[0]
-    return rows, float(rate or 0.0)
+    return spark.read.parquet(path), float(rate or 0.0)
 
 
 def bootstrap_replicates(spark: SparkSession, data_dir: str, replicates: int = 500, seed: int = 42,

@@ -8,7 +8,6 @@ Each job keeps one row per payment (or per merged payment/identity row) and adds
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.functions import columns as fx
 from riskframe.operators.windows import time_since_previous, trailing_counts

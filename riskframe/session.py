@@ -57,3 +57,20 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 def active_session() -> SparkSession:
     """The session of the calling thread, or the process's default session (worker threads have none)."""
     return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+
+
+def input_fingerprint(df) -> tuple:
+    """Identity of a DataFrame's input: its analysed plan and, per input file, length and modification time.
+
+    Used to reuse small derived results (split boundary keys, compiled models) within one session; any
+    change to an input file changes the fingerprint.
+    """
+    spark = df.sparkSession
+    plan = df._jdf.queryExecution().analyzed().semanticHash()
+    conf = spark._jsc.hadoopConfiguration()
+    files = []
+    for f in sorted(df.inputFiles()):
+        path = spark._jvm.org.apache.hadoop.fs.Path(f)
+        status = path.getFileSystem(conf).getFileStatus(path)
+        files.append((f, int(status.getLen()), int(status.getModificationTime())))
+    return (spark.sparkContext.applicationId, int(plan), tuple(files))

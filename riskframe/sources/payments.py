@@ -7,7 +7,6 @@ take column names as parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators.joins import enrich
 from riskframe.operators.splits import THREE_WAY, temporal_split
@@ -43,9 +42,3 @@ def payments_with_split(spark: SparkSession, data_dir: str, parts=THREE_WAY) ->
     broadcast boundary keys without a join on the id.
     """
     return temporal_split(distinct_payments(spark, data_dir), TIME_COL, ID_COL, parts)
-
-
-def serving_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row frame with the serving model version and its operating threshold."""
-    catalog = read_table(spark, data_dir, "model_catalog")
-    return catalog.where(F.col("is_serving")).select("model_version", "operating_threshold")
