@@ -92,24 +92,29 @@ class TreeModel:
         total = 0.0
         for t in self.tree_ids:
             for leaf, path in self.leaf_paths(t):
-                total += float(leaf.leaf_value) * math.prod(r for _, _, r in path)
+                total += _leaf_value(leaf) * math.prod(r for _, _, r in path)
         return total
 
     def leaf_paths(self, tree_id: int):
-        """Yield (leaf, [(node, went_left, child_cover / node_cover), ...]) for every leaf of a tree."""
+        """Yield (leaf, [(node, went_left, child_cover / node_cover), ...]) for every reachable leaf.
+
+        Children that are null or absent end that branch; a node already on the path is not revisited.
+        """
         nodes = self.trees[tree_id]
-        stack = [(0, [], 0)]
+        if 0 not in nodes:
+            return
+        stack = [(0, [], frozenset([0]))]
         while stack:
-            nid, path, depth = stack.pop()
-            if depth > len(nodes):
-                raise ValueError(f"tree {tree_id} has a cycle")
+            nid, path, seen = stack.pop()
             n = nodes[nid]
             if n.is_leaf:
                 yield n, path
                 continue
             for child, left in ((n.left, True), (n.right, False)):
+                if child is None or child not in nodes or child in seen:
+                    continue
                 ratio = nodes[child].cover / n.cover if n.cover else 0.0
-                stack.append((child, path + [(n, left, ratio)], depth + 1))
+                stack.append((child, path + [(n, left, ratio)], seen | {child}))
 
     def compile(self, with_attributions: bool = False) -> "CompiledTrees":
         return CompiledTrees(self, with_attributions)
@@ -125,21 +130,28 @@ class CompiledTrees:
         self.trees = []
         for t in model.tree_ids:
             nodes = model.trees[t]
-            size = max(nodes) + 1
+            # One extra slot is a dead end: a missing child leads there and adds nothing.
+            size = max(max(nodes), 0) + 2
+            dead = size - 1
             feat = np.full(size, -1, dtype=np.int64)
-            thr = np.zeros(size)
+            thr = np.full(size, np.nan)
             miss = np.zeros(size, dtype=bool)
-            left = np.zeros(size, dtype=np.int64)
-            right = np.zeros(size, dtype=np.int64)
+            left = np.full(size, dead, dtype=np.int64)
+            right = np.full(size, dead, dtype=np.int64)
             value = np.zeros(size)
             for nid, n in nodes.items():
                 if n.is_leaf:
-                    value[nid] = float(n.leaf_value)
+                    value[nid] = _leaf_value(n)
                     left[nid] = right[nid] = nid
-                else:
-                    feat[nid], thr[nid], miss[nid] = fidx[n.feature], float(n.threshold), bool(n.missing_left)
-                    left[nid], right[nid] = n.left, n.right
-            self.trees.append((feat, thr, miss, left, right, value, _depth(nodes)))
+                    continue
+                # An unknown comparison (null threshold, null missing rule, no feature) sends the row right.
+                feat[nid] = fidx[n.feature] if n.feature is not None else -2
+                thr[nid] = np.nan if n.threshold is None else float(n.threshold)
+                miss[nid] = bool(n.missing_left) if n.missing_left is not None else False
+                left[nid] = n.left if n.left in nodes else dead
+                right[nid] = n.right if n.right in nodes else dead
+            start = 0 if 0 in nodes else dead
+            self.trees.append((feat, thr, miss, left, right, value, _steps(nodes), start))
         self.expected = model.expected_margin() if with_attributions else None
         self.leaf_terms = []
         if with_attributions:
@@ -154,7 +166,7 @@ class CompiledTrees:
                                          f"at most {MAX_PATH_FEATURES} are supported")
                     z = [math.prod(r for n, _, r in path if n.feature == f) for f in feats]
                     bits = [[(n.node_id, left) for n, left, _ in path if n.feature == f] for f in feats]
-                    tables = np.array(leaf_shap_tables(float(leaf.leaf_value), z))
+                    tables = np.array(leaf_shap_tables(_leaf_value(leaf), z))
                     total += tables.size
                     self.leaf_terms.append((ti, [fidx[f] for f in feats], bits, tables))
             if total > MAX_TABLE_ENTRIES:
@@ -163,23 +175,26 @@ class CompiledTrees:
     def decisions(self, x: np.ndarray, ti: int) -> np.ndarray:
         """Boolean matrix rows x nodes: would the row go left at each inner node of tree ``ti``."""
         feat, thr, miss, *_ = self.trees[ti]
-        inner = feat >= 0
-        vals = x[:, np.where(inner, feat, 0)]
+        has = feat >= 0
+        vals = np.where(has[None, :], x[:, np.where(has, feat, 0)] if x.shape[1] else np.nan, np.nan)
         go = np.where(np.isnan(vals), miss[None, :], vals <= thr[None, :])
-        return go & inner[None, :]
+        return go & (feat != -1)[None, :]
 
     def tree_values(self, x: np.ndarray) -> np.ndarray:
         """Leaf value reached per row and tree (rows x trees); ``x`` is rows x features, NaN for null."""
         n = x.shape[0]
         out = np.empty((n, len(self.trees)))
         rows = np.arange(n)
-        for ti, (feat, thr, miss, left, right, value, depth) in enumerate(self.trees):
-            idx = np.zeros(n, dtype=np.int64)
-            for _ in range(depth):
+        for ti, (feat, thr, miss, left, right, value, steps, start) in enumerate(self.trees):
+            idx = np.full(n, start, dtype=np.int64)
+            for _ in range(steps):
                 f = feat[idx]
-                v = x[rows, np.maximum(f, 0)]
+                v = x[rows, np.maximum(f, 0)] if x.shape[1] else np.full(n, np.nan)
+                v = np.where(f >= 0, v, np.nan)
                 go_left = np.where(np.isnan(v), miss[idx], v <= thr[idx])
-                idx = np.where(f >= 0, np.where(go_left, left[idx], right[idx]), idx)
+                inner = f != -1
+                idx = np.where(inner, np.where(go_left, left[idx], right[idx]), idx)
+            # A row still at an inner node (a cyclic tree) reached no leaf; inner nodes hold 0.
             out[:, ti] = value[idx]
         return out
 
@@ -207,17 +222,30 @@ class CompiledTrees:
         return phi
 
 
-def _depth(nodes: dict[int, Node]) -> int:
-    best, stack = 0, [(0, 0)]
+def _leaf_value(n: Node) -> float:
+    """A leaf's value; a missing value adds nothing."""
+    return 0.0 if n.leaf_value is None else float(n.leaf_value)
+
+
+def _steps(nodes: dict[int, Node]) -> int:
+    """Walk steps that reach every leaf: the longest root-to-leaf path, or the node count when a path
+    revisits a node (a malformed, cyclic tree)."""
+    if 0 not in nodes:
+        return 0
+    best, stack = 0, [(0, 0, frozenset([0]))]
     while stack:
-        nid, d = stack.pop()
-        if d > len(nodes):
-            raise ValueError("tree has a cycle")
+        nid, d, seen = stack.pop()
         n = nodes[nid]
         if n.is_leaf:
             best = max(best, d)
-        else:
-            stack += [(n.left, d + 1), (n.right, d + 1)]
+            continue
+        for child in (n.left, n.right):
+            if child is None or child not in nodes:
+                best = max(best, d + 1)
+            elif child in seen:
+                return len(nodes)
+            else:
+                stack.append((child, d + 1, seen | {child}))
     return best
 
 

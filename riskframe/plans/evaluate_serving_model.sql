@@ -3,17 +3,19 @@ WITH RECURSIVE pay AS (SELECT * FROM card_txn QUALIFY row_number() OVER (PARTITI
 nd AS (SELECT * FROM tree_nodes WHERE model_version = (SELECT model_version FROM model_catalog WHERE is_serving)),
 vals AS (SELECT p.transaction_id, v.f AS feature, CASE WHEN isnan(v.x) THEN NULL ELSE v.x END AS value
          FROM pay p, (VALUES ('transaction_amt', CAST(transaction_amt AS DOUBLE)), ('card1', CAST(card1 AS DOUBLE)), ('card2', CAST(card2 AS DOUBLE)), ('card3', CAST(card3 AS DOUBLE)), ('card5', CAST(card5 AS DOUBLE)), ('addr1', CAST(addr1 AS DOUBLE)), ('addr2', CAST(addr2 AS DOUBLE)), ('dist1', CAST(dist1 AS DOUBLE)), ('c1', CAST(c1 AS DOUBLE)), ('c2', CAST(c2 AS DOUBLE)), ('c3', CAST(c3 AS DOUBLE)), ('c4', CAST(c4 AS DOUBLE)), ('c5', CAST(c5 AS DOUBLE)), ('c6', CAST(c6 AS DOUBLE)), ('d1', CAST(d1 AS DOUBLE)), ('d2', CAST(d2 AS DOUBLE)), ('d3', CAST(d3 AS DOUBLE)), ('d4', CAST(d4 AS DOUBLE)), ('d5', CAST(d5 AS DOUBLE)), ('d6', CAST(d6 AS DOUBLE)), ('v1', CAST(v1 AS DOUBLE)), ('v2', CAST(v2 AS DOUBLE)), ('v3', CAST(v3 AS DOUBLE)), ('v4', CAST(v4 AS DOUBLE)), ('v5', CAST(v5 AS DOUBLE)), ('v6', CAST(v6 AS DOUBLE)), ('v7', CAST(v7 AS DOUBLE)), ('v8', CAST(v8 AS DOUBLE)), ('v9', CAST(v9 AS DOUBLE)), ('v10', CAST(v10 AS DOUBLE)), ('v11', CAST(v11 AS DOUBLE)), ('v12', CAST(v12 AS DOUBLE)), ('v13', CAST(v13 AS DOUBLE)), ('v14', CAST(v14 AS DOUBLE)), ('v15', CAST(v15 AS DOUBLE)), ('v16', CAST(v16 AS DOUBLE)), ('v17', CAST(v17 AS DOUBLE)), ('v18', CAST(v18 AS DOUBLE)), ('v19', CAST(v19 AS DOUBLE)), ('v20', CAST(v20 AS DOUBLE)), ('v21', CAST(v21 AS DOUBLE)), ('v22', CAST(v22 AS DOUBLE)), ('v23', CAST(v23 AS DOUBLE)), ('v24', CAST(v24 AS DOUBLE))) AS v(f, x)),
-walk(transaction_id, tree_id, node_id) AS (
-  SELECT p.transaction_id, t.tree_id, 0::BIGINT FROM pay p, (SELECT DISTINCT tree_id FROM nd) t
+walk(transaction_id, tree_id, node_id, depth) AS (
+  SELECT p.transaction_id, t.tree_id, 0::BIGINT, 0 FROM pay p, (SELECT DISTINCT tree_id FROM nd) t
   UNION ALL
   SELECT w.transaction_id, w.tree_id,
-    CASE WHEN (CASE WHEN v.value IS NULL THEN n.missing_left ELSE v.value <= n.threshold END) THEN n.left_child ELSE n.right_child END
+    CASE WHEN (CASE WHEN v.value IS NULL THEN n.missing_left ELSE v.value <= n.threshold END) THEN n.left_child ELSE n.right_child END,
+    w.depth + 1
   FROM walk w JOIN nd n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
   LEFT JOIN vals v ON v.transaction_id = w.transaction_id AND v.feature = n.feature
-  WHERE n.left_child IS NOT NULL),
+  WHERE n.left_child IS NOT NULL AND w.depth < 10000),
 leaves AS (SELECT w.transaction_id, w.tree_id, n.leaf_value FROM walk w JOIN nd n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
            WHERE n.left_child IS NULL),
-scored AS (SELECT transaction_id, sum(leaf_value ORDER BY tree_id) AS margin, 1 / (1 + exp(-sum(leaf_value ORDER BY tree_id))) AS p FROM leaves GROUP BY transaction_id),
+sums AS (SELECT p.transaction_id, coalesce(sum(l.leaf_value ORDER BY l.tree_id), 0.0) AS margin FROM pay p LEFT JOIN leaves l USING (transaction_id) GROUP BY p.transaction_id),
+scored AS (SELECT transaction_id, margin, 1 / (1 + exp(-margin)) AS p FROM sums),
 ranked AS (SELECT *, row_number() OVER (ORDER BY transaction_dt, transaction_id) - 1 AS i, count(*) OVER () AS n FROM pay),
 sp AS (SELECT transaction_id, is_fraud,
   CASE WHEN i < floor(n * 0.7::DOUBLE) THEN 'train' WHEN i < floor(n * 0.85::DOUBLE) THEN 'val' ELSE 'test' END AS split FROM ranked),
