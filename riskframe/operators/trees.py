@@ -113,7 +113,12 @@ class TreeModel:
             for child, left in ((n.left, True), (n.right, False)):
                 if child is None or child not in nodes or child in seen:
                     continue
-                ratio = nodes[child].cover / n.cover if n.cover else 0.0
+                if n.feature is None:
+                    # A node testing no feature sees a null value: every row follows the missing-value
+                    # rule (right when the rule is unknown), so the branch is certain, not a feature.
+                    ratio = 1.0 if left == bool(n.missing_left) else 0.0
+                else:
+                    ratio = nodes[child].cover / n.cover if n.cover else 0.0
                 stack.append((child, path + [(n, left, ratio)], seen | {child}))
 
     def compile(self, with_attributions: bool = False) -> "CompiledTrees":
@@ -158,15 +163,16 @@ class CompiledTrees:
             total = 0
             for ti, t in enumerate(model.tree_ids):
                 for leaf, path in model.leaf_paths(t):
-                    feats = sorted({n.feature for n, _, _ in path})
-                    if not feats:
+                    fixed = math.prod(r for n, _, r in path if n.feature is None)
+                    feats = sorted({n.feature for n, _, _ in path if n.feature is not None})
+                    if not feats or fixed == 0.0:
                         continue
                     if len(feats) > MAX_PATH_FEATURES:
                         raise ValueError(f"a path of tree {t} tests {len(feats)} features; "
                                          f"at most {MAX_PATH_FEATURES} are supported")
                     z = [math.prod(r for n, _, r in path if n.feature == f) for f in feats]
                     bits = [[(n.node_id, left) for n, left, _ in path if n.feature == f] for f in feats]
-                    tables = np.array(leaf_shap_tables(_leaf_value(leaf), z))
+                    tables = np.array(leaf_shap_tables(_leaf_value(leaf) * fixed, z))
                     total += tables.size
                     self.leaf_terms.append((ti, [fidx[f] for f in feats], bits, tables))
             if total > MAX_TABLE_ENTRIES:
