@@ -109,3 +109,18 @@ def test_composite_key(spark):
     df = spark.createDataFrame([(7319, None), (5, 315.0), (6, 12.5)], "card long, addr double")
     keys = [r["k"] for r in df.select(fx.composite_key([("card", "integer"), ("addr", "float")]).alias("k")).collect()]
     assert keys == ["7319_nan", "5_315.0", "6_12.5"]
+
+
+def test_category_codes_both_paths(spark):
+    from riskframe.operators.encoders import CategoryEncoder
+
+    train = spark.createDataFrame([("b",), ("a",), ("b",), (None,), ("a",), ("c",)], "x string")
+    model = CategoryEncoder(inputCols=["x"]).fit(train)
+    vocab = {r["level"]: (r["train_count"], r["code"]) for r in model.vocabulary().collect()}
+    # Counts descending, ties by level: a(2)=0, b(2)=1, then __MISSING__(1)=2, c(1)=3; unseen gets 4.
+    assert vocab == {"a": (2, 0), "b": (2, 1), "__MISSING__": (1, 2), "c": (1, 3), None: (0, 4)}
+    rows = spark.createDataFrame([("a",), ("c",), (None,), ("zz",)], "x string")
+    via_index = [r["x_code"] for r in model._transform_indexer(rows, model._labels()).collect()]
+    via_join = [r["x_code"] for r in model._transform_joins(rows).orderBy(F.col("x").asc_nulls_last()).collect()]
+    assert via_index == [0, 3, 2, 4]
+    assert sorted(via_join) == sorted(via_index)
