@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -35,13 +36,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none (a local test run), a fresh private folder is created and registered,
-    so ``DataFrame.checkpoint`` and written intermediate tables have a home.
+    Only a local session (``local`` master, as in tests) that names none gets a fresh private folder; on a
+    cluster the setting is required, because a folder on the driver's disk is not visible to executors and
+    does not survive the loss of a machine.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if current:
         spark.sparkContext.setCheckpointDir(current)
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a shared folder (HDFS, object store) for this cluster")
     folder = tempfile.mkdtemp(prefix="riskframe-ckpt-")
     spark.conf.set("spark.checkpoint.dir", folder)
     spark.sparkContext.setCheckpointDir(folder)
@@ -60,17 +64,20 @@ def active_session() -> SparkSession:
 
 
 def input_fingerprint(df) -> tuple:
-    """Identity of a DataFrame's input: its analysed plan and, per input file, length and modification time.
+    """Identity of a DataFrame's input: its plan's semantic hash and, over its input files, their count,
+    total length, latest modification time and a hash of (path, length, modification time).
 
     Used to reuse small derived results (split boundary keys, compiled models) within one session; any
-    change to an input file changes the fingerprint.
+    change to an input file changes the fingerprint. The file listing is read through Spark's binary-file
+    source without file contents and reduced to one row on the executors.
     """
     spark = df.sparkSession
-    plan = df._jdf.queryExecution().analyzed().semanticHash()
-    conf = spark._jsc.hadoopConfiguration()
-    files = []
-    for f in sorted(df.inputFiles()):
-        path = spark._jvm.org.apache.hadoop.fs.Path(f)
-        status = path.getFileSystem(conf).getFileStatus(path)
-        files.append((f, int(status.getLen()), int(status.getModificationTime())))
-    return (spark.sparkContext.applicationId, int(plan), tuple(files))
+    files = sorted(df.inputFiles())
+    stamp: tuple = ()
+    if files:
+        listing = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
+        row = listing.agg(
+            F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
+            F.sum((F.xxhash64("path", "length", "modificationTime") % F.lit(2**31)).cast("long"))).first()
+        stamp = tuple(row)
+    return (spark.sparkContext.applicationId, df.semanticHash(), tuple(files), stamp)
