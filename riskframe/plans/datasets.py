@@ -15,7 +15,7 @@ from riskframe.operators.splits import (HOLDOUT, THREE_WAY, development_split as
                                         holdout_split as two_way_split, sample_fraction, sample_rows as sample_n,
                                         temporal_split, validate_fractions)
 from riskframe.session import scratch_path
-from riskframe.sources.payments import payments_with_split
+from riskframe.sources.payments import merge_payment_tables as merged_rows, payments_with_split
 from riskframe.sources.tables import ID_COL, LABEL_COL, TIME_COL, distinct_payments, write_table
 
 
@@ -40,6 +40,21 @@ def split_payments_by_time(spark: SparkSession, data_dir: str, parts=THREE_WAY,
     return spark.read.parquet(path).select(ID_COL, TIME_COL, "split")
 
 
+def merge_payment_tables(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Every delivered payment row (copies kept) left-joined to its identity rows.
+
+    A payment with k identity rows gives k rows; one with none keeps null identity columns. The join is
+    left to adaptive execution: the identity table is broadcast only when its measured size is under
+    Spark's broadcast threshold, otherwise both sides shuffle on the id and skewed ids are split. With
+    ``output_path`` the merged table is written as Parquet and read back from there.
+    """
+    merged = merged_rows(spark, data_dir)
+    if output_path is None:
+        return merged
+    write_table(merged, output_path)
+    return spark.read.parquet(output_path)
+
+
 def development_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and val rows of the three-way split; test rows are withheld (boundaries over all rows)."""
     keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)

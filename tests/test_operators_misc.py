@@ -81,3 +81,20 @@ def test_tree_validation():
     assert not r.valid and pd.isna(r.depth)
     no_root = GOOD[1:]
     assert not _check_tree(tree(no_root)).iloc[0].valid
+
+
+def test_merge_keeps_copies_and_repeated_identity_rows(spark, tmp_path):
+    from riskframe.operators.joins import enrich
+    from riskframe.plans.datasets import merge_payment_tables
+
+    pay = spark.createDataFrame([(1, 5.0), (1, 5.0), (2, 7.0), (3, 9.0)], "transaction_id long, amt double")
+    ident = spark.createDataFrame([(1, "a"), (1, "b"), (4, "z")], "transaction_id long, dev string")
+    rows = sorted((r[0], r[1], r[2]) for r in enrich(pay, ident, "transaction_id").collect())
+    # Two copies of payment 1 times two identity rows; payments 2 and 3 keep null identity columns.
+    assert rows == [(1, 5.0, "a"), (1, 5.0, "a"), (1, 5.0, "b"), (1, 5.0, "b"), (2, 7.0, None), (3, 9.0, None)]
+
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    lazy = merge_payment_tables(spark, odd)
+    written = merge_payment_tables(spark, odd, output_path=str(tmp_path / "merged"))
+    assert written.columns == lazy.columns
+    assert written.count() == lazy.count()
