@@ -7,7 +7,9 @@ under the batch id, replacing that batch's folder, so a batch re-run after a fai
 together with the checkpoint this loses and repeats no request across restarts.
 
 The scorer is stateless apart from the dedup keys: no watermark is used, so a late request is scored like a
-prompt one (a watermark would drop it). The dedup state therefore holds one key per distinct request id.
+prompt one (a watermark would drop it). The dedup state therefore holds one key per distinct request id;
+sessions from :func:`riskframe.session.build_session` keep it in the RocksDB state store, so it is bounded by
+executor disk rather than heap.
 """
 
 from __future__ import annotations
