@@ -10,8 +10,9 @@ result exact while spreading the work:
 3. Join the offsets back and finish with a window partitioned by bucket.
 
 For a rank over ``(primary, tiebreak)`` a primary value may be hot (one second holding a large share of
-rows). The rows are therefore grouped by ``(primary, sub_bucket)``, where ``sub_bucket`` is an
-order-preserving range bucket of the tiebreak, so a hot primary value is spread over many tasks.
+rows). The rows are therefore grouped by ``(primary, sub_range)``, where ``sub_range`` is an
+order-preserving range of the tiebreak cut by that hot value's own quantiles, so a hot primary value is
+spread over many tasks even when all its tiebreaks are adjacent.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ MAX_BUCKETS = 4096
 # Largest number of (primary, tiebreak) keys :func:`keys_at_ranks` brings to the driver per call.
 BAND_LIMIT = 2_000_000
 SKETCH_ERROR = 1e-4
+# A primary value with more rows than this is numbered over sub-ranges of its own tiebreak values.
+HOT_ROWS = 1_000_000
+MAX_HOT_VALUES = 4096
+HOT_SUB_RANGES = 256
 
 
 def bucket_count(df: DataFrame, per_partition: int = 4) -> int:
@@ -63,20 +68,32 @@ def add_range_bucket(df: DataFrame, col: str, splits: list[float], out: str) ->
 
 
 def positions(df: DataFrame, primary: str, tiebreak: str, out: str = "position",
-              descending: bool = False) -> DataFrame:
+              descending: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
     """0-based position of every row in the order ``(primary, tiebreak)``; the pair must be unique.
 
     ``descending`` orders both columns from the largest down. ``primary`` must be numeric and non-null;
     ``tiebreak`` must be a non-null long.
+
+    A primary value holding more than ``hot_rows`` rows is hot. Each of the ``MAX_HOT_VALUES`` largest hot
+    values is cut into ``HOT_SUB_RANGES`` ranges of its own tiebreak quantiles, so its rows are numbered
+    by many tasks however its tiebreaks cluster. The cut table has a proven bound (at most
+    ``MAX_HOT_VALUES`` rows of ``HOT_SUB_RANGES`` doubles) and is broadcast; any hot value beyond the
+    largest ``MAX_HOT_VALUES`` holds at most 1/``MAX_HOT_VALUES`` of all rows.
     """
     sign = -1 if descending else 1
-    base = df.withColumn("__p", F.col(primary) * sign).withColumn(
-        "__t", F.col(tiebreak) * sign)
-    buckets = bucket_count(df)
-    p_splits, t_splits = range_splits(base, ["__p", "__t"], [buckets, min(64, buckets)])
-    with_sub = add_range_bucket(base, "__t", t_splits, "__s")
-
-    # One row per (primary value, tiebreak range): hot primary values are split across ranges.
+    base = df.withColumn("__p", F.col(primary) * sign).withColumn("__t", F.col(tiebreak) * sign)
+    (p_splits,) = range_splits(base, ["__p"], [bucket_count(df)])
+
+    counts = base.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
+    hot = counts.where(F.col("__c") > F.lit(int(hot_rows))).orderBy(F.col("__c").desc(), "__p").limit(MAX_HOT_VALUES)
+    probs = [i / HOT_SUB_RANGES for i in range(1, HOT_SUB_RANGES)]
+    cuts = (base.join(F.broadcast(hot.select("__p")), "__p", "left_semi").groupBy("__p")
+            .agg(F.percentile_approx("__t", probs, 4 * HOT_SUB_RANGES).alias("__cuts")))
+    # Order-preserving sub-range of the row within its primary value: the number of cuts at or below it.
+    sub = F.coalesce(F.size(F.filter("__cuts", lambda c: c <= F.col("__t"))), F.lit(0))
+    with_sub = base.join(F.broadcast(cuts), "__p", "left").withColumn("__s", sub).drop("__cuts")
+
+    # One row per (primary value, sub-range): a hot value is spread over its sub-ranges.
     cells = with_sub.groupBy("__p", "__s").agg(F.count(F.lit(1)).alias("__n"))
     cells = running_sum(cells, ["__p", "__s"], "__n", "__before", inclusive=False, splits=p_splits)
 

@@ -42,6 +42,20 @@ def test_positions_match_sort(events):
     assert list(out.pos) == list(range(len(out)))
 
 
+def test_positions_split_hot_primary_values(spark):
+    # One time value holds a third of the rows with adjacent ids, another is hot with scattered ids,
+    # and the order is also checked descending; every row must get its exact sorted position.
+    rows = [(5, 1000 + i) for i in range(300)] + [(7, i * 37 % 1001 + 5000) for i in range(200)]
+    rows += [(i % 11, 20000 + i) for i in range(400)]
+    df = spark.createDataFrame(rows, "t long, id long")
+    for desc in (False, True):
+        got = positions(df, "t", "id", "pos", descending=desc, hot_rows=50).toPandas()
+        got = got.sort_values(["t", "id"], ascending=not desc).reset_index(drop=True)
+        assert list(got.pos) == list(range(len(rows)))
+    staged = positions(df, "t", "id", "pos", hot_rows=50)
+    assert staged.count() == len(rows)
+
+
 def test_running_sum_with_hot_group(spark):
     rows = [(1 if i % 2 else i % 7, i, 1) for i in range(500)]
     df = spark.createDataFrame(rows, "g long, t long, w long")
