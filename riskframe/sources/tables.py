@@ -64,10 +64,12 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """``card_txn`` reduced to one row per payment.
 
-    Repeated deliveries of a payment are exact copies, so keeping any one row per id is exact. The
-    deduplication is a hash aggregate on the id with a map-side partial step; no id is hot.
+    Repeated deliveries of a payment are exact copies, so the whole-row distinct keeps exactly one row per
+    id. It is planned as a hash aggregate with a map-side partial step, so a payment delivered many times
+    collapses before the shuffle; deduplicating on the id alone would aggregate ``first`` of every other
+    column, which the string columns force onto a sort of the whole wide table.
     """
-    return read_table(spark, data_dir, "card_txn").dropDuplicates([ID_COL])
+    return read_table(spark, data_dir, "card_txn").distinct()
 
 
 def identity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
