@@ -27,7 +27,7 @@ from riskframe.session import input_fingerprint
 
 MAX_BUCKETS = 4096
 # Largest number of (primary, tiebreak) keys :func:`keys_at_ranks` brings to the driver per call.
-BAND_LIMIT = 2_000_000
+BAND_LIMIT = 500_000
 SKETCH_ERROR = 1e-4
 # A primary value with more rows than this is numbered over sub-ranges of its own tiebreak values.
 HOT_ROWS = 1_000_000

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SKETCH_ACCURACY = 10_000
-BAND_LIMIT = 2_000_000
+BAND_LIMIT = 500_000
 MAX_QUANTILE_GROUPS = 100_000
 
 
