@@ -7,6 +7,7 @@ take column names as parameters.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskframe.operators.joins import enrich
 from riskframe.operators.splits import THREE_WAY, temporal_split
@@ -29,6 +30,23 @@ def merged_distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(distinct_payments(spark, data_dir), identity_rows(spark, data_dir), ID_COL)
 
 
+def first_identity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One identity row per payment id: the smallest by its identity values in column order (nulls first).
+
+    The choice does not depend on file or partition order. It is a minimum over a struct, aggregated
+    map-side first, so an id with many identity rows collapses before the shuffle.
+    """
+    ident = identity_rows(spark, data_dir)
+    others = [c for c in ident.columns if c != ID_COL]
+    return ident.groupBy(ID_COL).agg(F.min(F.struct(*others)).alias("__row")).select(ID_COL, "__row.*")
+
+
+def payments_with_one_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct payments left-joined to one identity row each (:func:`first_identity_rows`): one row per
+    payment, with the columns of :func:`merge_payment_tables`."""
+    return enrich(distinct_payments(spark, data_dir), first_identity_rows(spark, data_dir), ID_COL)
+
+
 def split_keys(spark: SparkSession, data_dir: str, parts=THREE_WAY) -> DataFrame:
     """``(transaction_id, split)`` for every distinct payment, by time order."""
     keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)

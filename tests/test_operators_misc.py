@@ -98,3 +98,30 @@ def test_merge_keeps_copies_and_repeated_identity_rows(spark, tmp_path):
     written = merge_payment_tables(spark, odd, output_path=str(tmp_path / "merged"))
     assert written.columns == lazy.columns
     assert written.count() == lazy.count()
+
+
+def test_one_identity_row_per_payment_is_deterministic(spark, odd_dir):
+    from riskframe.sources.payments import first_identity_rows, merge_payment_tables, payments_with_one_identity
+
+    one = payments_with_one_identity(spark, odd_dir)
+    assert one.columns == merge_payment_tables(spark, odd_dir).columns
+    assert one.count() == one.select("transaction_id").distinct().count()
+    firsts = first_identity_rows(spark, odd_dir).toPandas()
+    ident = spark.read.parquet(os.path.join(odd_dir, "card_identity.parquet")).toPandas()
+    assert firsts.transaction_id.is_unique
+    assert set(firsts.transaction_id) == set(ident.transaction_id)
+    again = first_identity_rows(spark, odd_dir).toPandas()
+    key = list(firsts.columns)
+    left = firsts.sort_values("transaction_id").reset_index(drop=True)
+    right = again.sort_values("transaction_id").reset_index(drop=True)
+    pd.testing.assert_frame_equal(left[key], right[key])
+
+
+def test_first_identity_row_is_smallest_by_values(spark, tmp_path):
+    from riskframe.sources.payments import first_identity_rows
+
+    ident = spark.createDataFrame([(1, "b", 2.0), (1, "a", 5.0), (1, "a", 3.0), (2, None, 9.0), (2, "a", 1.0)],
+                                  "transaction_id long, id_12 string, id_01 double")
+    ident.write.parquet(str(tmp_path / "card_identity.parquet"))
+    got = sorted(tuple(r) for r in first_identity_rows(spark, str(tmp_path)).collect())
+    assert got == [(1, "a", 3.0), (2, None, 9.0)]
