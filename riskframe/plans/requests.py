@@ -14,8 +14,11 @@ from riskframe.streaming.scoring import quarantine, read_request_stream, start_s
 
 def quarantine_invalid_requests(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
     """Every distinct request whose body cannot be read as a feature record, with the first reason that
-    applies (empty, not_json, no_features, features_not_object). Written to its own table."""
-    requests = read_table(spark, data_dir, "scoring_requests").dropDuplicates(["request_id"])
+    applies (empty, not_json, no_features, features_not_object). Written to its own table.
+
+    Retries of a request are exact copies, so the whole-row distinct (a hash aggregate) keeps one per id.
+    """
+    requests = read_table(spark, data_dir, "scoring_requests").distinct()
     bad = quarantine(requests)
     path = output_path or scratch_path(spark, f"quarantine/{uuid.uuid4().hex}")
     bad.write.mode("overwrite").parquet(path)
