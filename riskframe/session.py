@@ -17,6 +17,10 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "16g",
+    # Feature tables are a few hundred columns wide; Spark's default (100 fields) would switch off
+    # whole-stage code generation for every stage that carries them. Stages whose generated code grows too
+    # large still fall back to interpreted evaluation on their own.
+    "spark.sql.codegen.maxFields": "1000",
     # Streaming state (the request scorer's dedup keys, one per distinct request id) lives in RocksDB on
     # local disk with changelog checkpoints, not on the executor heap.
     "spark.sql.streaming.stateStore.providerClass":
