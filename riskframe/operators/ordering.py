@@ -68,7 +68,7 @@ def add_range_bucket(df: DataFrame, col: str, splits: list[float], out: str) ->
 
 
 def positions(df: DataFrame, primary: str, tiebreak: str, out: str = "position",
-              descending: bool = False, hot_rows: int = HOT_ROWS) -> DataFrame:
+              descending: bool = False, hot_rows: int | None = HOT_ROWS) -> DataFrame:
     """0-based position of every row in the order ``(primary, tiebreak)``; the pair must be unique.
 
     ``descending`` orders both columns from the largest down. ``primary`` must be numeric and non-null;
@@ -78,20 +78,25 @@ def positions(df: DataFrame, primary: str, tiebreak: str, out: str = "position",
     values is cut into ``HOT_SUB_RANGES`` ranges of its own tiebreak quantiles, so its rows are numbered
     by many tasks however its tiebreaks cluster. The cut table has a proven bound (at most
     ``MAX_HOT_VALUES`` rows of ``HOT_SUB_RANGES`` doubles) and is broadcast; any hot value beyond the
-    largest ``MAX_HOT_VALUES`` holds at most 1/``MAX_HOT_VALUES`` of all rows.
+    largest ``MAX_HOT_VALUES`` holds at most 1/``MAX_HOT_VALUES`` of all rows. ``hot_rows=None`` states
+    that primary values are unique (e.g. the tiebreak itself) and skips the search for hot values.
     """
     sign = -1 if descending else 1
     base = df.withColumn("__p", F.col(primary) * sign).withColumn("__t", F.col(tiebreak) * sign)
     (p_splits,) = range_splits(base, ["__p"], [bucket_count(df)])
 
-    counts = base.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
-    hot = counts.where(F.col("__c") > F.lit(int(hot_rows))).orderBy(F.col("__c").desc(), "__p").limit(MAX_HOT_VALUES)
-    probs = [i / HOT_SUB_RANGES for i in range(1, HOT_SUB_RANGES)]
-    cuts = (base.join(F.broadcast(hot.select("__p")), "__p", "left_semi").groupBy("__p")
-            .agg(F.percentile_approx("__t", probs, 4 * HOT_SUB_RANGES).alias("__cuts")))
-    # Order-preserving sub-range of the row within its primary value: the number of cuts at or below it.
-    sub = F.coalesce(F.size(F.filter("__cuts", lambda c: c <= F.col("__t"))), F.lit(0))
-    with_sub = base.join(F.broadcast(cuts), "__p", "left").withColumn("__s", sub).drop("__cuts")
+    if hot_rows is None:
+        with_sub = base.withColumn("__s", F.lit(0))
+    else:
+        counts = base.groupBy("__p").agg(F.count(F.lit(1)).alias("__c"))
+        hot = (counts.where(F.col("__c") > F.lit(int(hot_rows))).orderBy(F.col("__c").desc(), "__p")
+               .limit(MAX_HOT_VALUES))
+        probs = [i / HOT_SUB_RANGES for i in range(1, HOT_SUB_RANGES)]
+        cuts = (base.join(F.broadcast(hot.select("__p")), "__p", "left_semi").groupBy("__p")
+                .agg(F.percentile_approx("__t", probs, 4 * HOT_SUB_RANGES).alias("__cuts")))
+        # Order-preserving sub-range of the row within its primary value: the number of cuts at or below it.
+        sub = F.coalesce(F.size(F.filter("__cuts", lambda c: c <= F.col("__t"))), F.lit(0))
+        with_sub = base.join(F.broadcast(cuts), "__p", "left").withColumn("__s", sub).drop("__cuts")
 
     # One row per (primary value, sub-range): a hot value is spread over its sub-ranges.
     cells = with_sub.groupBy("__p", "__s").agg(F.count(F.lit(1)).alias("__n"))

@@ -118,5 +118,6 @@ def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42) -> DataFrame
     if n <= TOP_N_LIMIT:
         # Bounded n: each task keeps its n lowest keys and one merge picks the final n.
         return keyed.orderBy("__h", id_col).limit(int(n)).drop("__h")
-    ranked = positions(keyed, "__h", id_col, out="__pos")
+    # A seeded hash of distinct ids is (all but) unique, so no primary value is hot.
+    ranked = positions(keyed, "__h", id_col, out="__pos", hot_rows=None)
     return ranked.where(F.col("__pos") < F.lit(int(n))).drop("__h", "__pos")

@@ -50,6 +50,8 @@ def test_positions_split_hot_primary_values(spark):
     df = spark.createDataFrame(rows, "t long, id long")
     for desc in (False, True):
         got = positions(df, "t", "id", "pos", descending=desc, hot_rows=50).toPandas()
+        assert sorted(positions(df.select("id", F.col("id").alias("k")), "k", "id", "p", hot_rows=None)
+                      .toPandas().p) == list(range(len(rows)))
         got = got.sort_values(["t", "id"], ascending=not desc).reset_index(drop=True)
         assert list(got.pos) == list(range(len(rows)))
     staged = positions(df, "t", "id", "pos", hot_rows=50)
