@@ -12,6 +12,10 @@ use selection rather than Spark's ``percentile``, which keeps every distinct val
    holds the target ranks and how many values it has;
 3. only the band values, aggregated to (value, count), are fetched - after checking their number - and the
    two order statistics around ``p * (n - 1)`` are interpolated.
+
+When a band cannot be proven or is too large to fetch (at scale every band holds a fixed share of the
+rows), the order statistics come from :func:`select_ranks`, a few distributed passes that narrow each band
+by value bins until it is one value.
 """
 
 from __future__ import annotations
@@ -25,6 +29,9 @@ from pyspark.sql import types as T
 SKETCH_ACCURACY = 10_000
 BAND_LIMIT = 500_000
 MAX_QUANTILE_GROUPS = 100_000
+# Band refinement: bins per open band and pass, and a bound on passes (doubles converge in far fewer).
+REFINE_BINS = 1024
+MAX_REFINE_PASSES = 64
 
 
 def unpivot_struct(df: DataFrame, keep: list[str], items: dict[str, Column], name: str = "column",
@@ -100,6 +107,58 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - d * (1.0 - t) if t >= 0.5 else a + d * t
 
 
+def select_ranks(base: DataFrame, by: list[str], by_fields: list, targets: dict) -> dict:
+    """Exact order statistics of ``__v`` per group by distributed band refinement.
+
+    ``targets`` maps ``(group key, rank)`` to a starting band ``(lo, hi, below)``: ``below`` values of the
+    group lie under ``lo`` and the 0-based ``rank`` falls in ``[lo, hi]``. Each pass splits every open band
+    into equal-width value bins and counts rows, minimum and maximum per bin in one aggregate (a broadcast
+    band table, a map-side partial step, at most ``BAND_LIMIT`` result rows). The bin holding the rank
+    becomes the new band, tightened to its actual minimum and maximum, so the value range shrinks at least
+    by the bin count per pass until the band is one value - which is the answer, however many rows hold it.
+    Returns ``{(group key, rank): value}``.
+    """
+    spark = base.sparkSession
+    band_schema = T.StructType(by_fields + [T.StructField("__tid", T.IntegerType()),
+                                            T.StructField("__lo", T.DoubleType()),
+                                            T.StructField("__hi", T.DoubleType())])
+    keys = list(targets)
+    state = {i: targets[t] for i, t in enumerate(keys)}
+    done: dict = {}
+    for _ in range(MAX_REFINE_PASSES):
+        open_ids = []
+        for i, (lo, hi, below) in state.items():
+            if lo == hi:
+                done[keys[i]] = lo
+            else:
+                open_ids.append(i)
+        state = {i: state[i] for i in open_ids}
+        if not state:
+            return done
+        bins = max(2, min(REFINE_BINS, BAND_LIMIT // len(state)))
+        bands = spark.createDataFrame([keys[i][0] + (i, lo, hi) for i, (lo, hi, _) in state.items()], band_schema)
+        joined = base.join(F.broadcast(bands), by, "inner") if by else base.crossJoin(F.broadcast(bands))
+        inside = joined.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+        # Halves keep the width finite for any pair of doubles; the index is monotone in the value.
+        frac = (F.col("__v") / 2 - F.col("__lo") / 2) / (F.col("__hi") / 2 - F.col("__lo") / 2)
+        idx = F.least(F.floor(frac * bins), F.lit(bins - 1))
+        counted = inside.groupBy("__tid", idx.alias("__bin")).agg(
+            F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__bmin"), F.max("__v").alias("__bmax")).collect()
+        per: dict = {}
+        for r in counted:
+            per.setdefault(int(r["__tid"]), []).append((int(r["__bin"]), int(r["__c"]), r["__bmin"], r["__bmax"]))
+        for i, (lo, hi, below) in list(state.items()):
+            rank, seen = keys[i][1], below
+            for _, c, bmin, bmax in sorted(per.get(i, [])):
+                if rank < seen + c:
+                    state[i] = (float(bmin), float(bmax), seen)
+                    break
+                seen += c
+            else:
+                raise AssertionError("rank outside its band")
+    raise RuntimeError("band refinement did not converge")
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str] | None = None) -> DataFrame:
     """Per group and p: the linearly interpolated quantile of the non-null values at position p * (n - 1).
 
@@ -112,7 +171,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     brackets = []
     for p in probs:
         brackets += [max(0.0, p - eps), min(1.0, p + eps)]
-    sketch = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"),
+    sketch = base.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__min"),
+                                   F.max("__v").alias("__max"),
                                    F.percentile_approx("__v", brackets, SKETCH_ACCURACY).alias("__q"))
     groups = sketch.limit(MAX_QUANTILE_GROUPS + 1).collect()
     if len(groups) > MAX_QUANTILE_GROUPS:
@@ -149,10 +209,24 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
         band_total += upto - below
         info[(k, j)] = (below, pos, lo_rank, hi_rank)
     if not proven or band_total > BAND_LIMIT:
-        exact = base.groupBy(*by).agg(F.percentile("__v", list(probs)).alias("__q"))
-        return exact.select(*by, F.posexplode("__q").alias("__j", "quantile")).select(
-            *by, F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("__j") + 1).alias("p"),
-            "quantile")
+        targets = {}
+        for g in groups:
+            k, n = key(g), int(g["__n"])
+            for j, p in enumerate(probs):
+                pos = p * (n - 1)
+                for rank in {math.floor(pos), math.ceil(pos)}:
+                    targets[(k, rank)] = (float(g["__min"]), float(g["__max"]), 0)
+        found = select_ranks(base, by, by_fields, targets)
+        out = []
+        for g in groups:
+            k, n = key(g), int(g["__n"])
+            for p in probs:
+                pos = p * (n - 1)
+                a, b = found[(k, math.floor(pos))], found[(k, math.ceil(pos))]
+                out.append(k + (float(p), _lerp(a, b, pos - math.floor(pos))))
+        schema = T.StructType(by_fields + [T.StructField("p", T.DoubleType()),
+                                           T.StructField("quantile", T.DoubleType())])
+        return spark.createDataFrame(out, schema)
     in_band = joined.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
     counted = in_band.groupBy(*by, "__j", "__v").agg(F.count(F.lit(1)).alias("__c")).collect()
     values: dict = {}

@@ -47,6 +47,24 @@ def test_quantile_fallback_matches(spark, monkeypatch):
         assert q == pytest.approx(np.quantile(pdf.v, p))
 
 
+def test_quantile_refinement_matches_numpy(spark, monkeypatch):
+    # Ties, a hot value, negatives, huge magnitudes and groups of one or two values, with every band
+    # forced through the distributed refinement.
+    rng = np.random.default_rng(11)
+    values = np.concatenate([rng.normal(size=400) * 1e6, np.full(300, -2.5), rng.integers(-3, 3, 200),
+                             [1e300, -1e300, 5e-324]])
+    groups = np.arange(len(values)) % 4
+    pdf = pd.DataFrame({"g": groups.astype("int64"), "v": values})
+    pdf = pd.concat([pdf, pd.DataFrame({"g": [7, 8, 8], "v": [3.0, 1.0, 2.0]})], ignore_index=True)
+    monkeypatch.setattr(profile, "BAND_LIMIT", 0)
+    probs = [0.0, 0.01, 0.25, 0.5, 0.9, 0.99, 1.0]
+    got = exact_quantiles(spark.createDataFrame(pdf), "v", probs, ["g"]).toPandas()
+    assert len(got) == 6 * len(probs)
+    for (g, p), q in got.set_index(["g", "p"])["quantile"].items():
+        want = np.quantile(pdf[pdf.g == g].v.to_numpy(), p)
+        assert q == pytest.approx(want, rel=1e-12, abs=1e-300)
+
+
 def test_split_fallback_to_distributed_rank(spark, monkeypatch):
     rows = [(i, (i * 37) % 50) for i in range(1, 401)]
     df = spark.createDataFrame(rows, "id long, t long")
