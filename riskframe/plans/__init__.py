@@ -1,7 +1,7 @@
 """Named jobs over the payment tables. Each is ``job(spark, data_dir) -> DataFrame``.
 
 Where a job's result can be stated in SQL, the statement lives beside its module as ``<job>.sql`` (DuckDB
-dialect, one view per table); :func:`reference_sql` returns it for tests.
+dialect, one view per table); :func:`job_sql` returns it for tests.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ import os
 _HERE = os.path.dirname(os.path.abspath(__file__))
 
 
-def reference_sql(name: str) -> str | None:
+def job_sql(name: str) -> str | None:
     """The SQL statement of job ``name`` if one exists beside the jobs, else None."""
     path = os.path.join(_HERE, f"{name}.sql")
     if not os.path.exists(path):
@@ -20,5 +20,5 @@ def reference_sql(name: str) -> str | None:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def job_sql_names() -> list[str]:
     return sorted(f[:-4] for f in os.listdir(_HERE) if f.endswith(".sql"))
