@@ -124,3 +124,28 @@ def test_category_codes_both_paths(spark):
     via_join = [r["x_code"] for r in model._transform_joins(rows).orderBy(F.col("x").asc_nulls_last()).collect()]
     assert via_index == [0, 3, 2, 4]
     assert sorted(via_join) == sorted(via_index)
+
+
+def test_value_lookups_same_on_both_join_paths(spark, monkeypatch):
+    from riskframe.operators import encoders
+
+    train = spark.createDataFrame([("a", 1.0), ("a", 2.0), (None, 2.0), ("b", None), ("a", 1.0)], "p string, q double")
+    rows = spark.createDataFrame([("a", 1.0), ("a", 1.0), (None, None), ("z", 2.0), ("b", 9.0), (None, 2.0)],
+                                 "p string, q double")
+    count = encoders.CountEncoder(inputCols=["p", "q"]).fit(train)
+    share = encoders.ShareEncoder(inputCols=["p", "q"]).fit(train)
+
+    def run():
+        out = share.transform(count.transform(rows))
+        return sorted((tuple(r) for r in out.collect()), key=lambda t: tuple((x is None, x) for x in t))
+
+    small = run()
+    monkeypatch.setattr(encoders, "BROADCAST_LOOKUP_ROWS", 0)
+    large = run()
+    assert small == large
+    by_row = {(r[0], r[1]): r[2:] for r in small}
+    # Counts: null is a level (one train null in p, one in q); unseen values get 1.
+    assert by_row[("a", 1.0)] == (3, 2, 0.75, 0.5)
+    assert by_row[(None, None)] == (1, 1, 0.0, 0.0)
+    assert by_row[("z", 2.0)] == (1, 2, 0.0, 0.5)
+    assert len(small) == 6
