@@ -15,6 +15,18 @@ def enrich(events: DataFrame, side: DataFrame, key: str) -> DataFrame:
     return events.join(side, key, "left")
 
 
+def attach_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``one_row`` - a frame of exactly one row, such as a global aggregate -
+    added to every row.
+
+    The row is packed into one struct and read through a scalar subquery, which Spark evaluates once and
+    embeds as a constant: no join and no shuffle of ``df``.
+    """
+    cols = one_row.columns
+    packed = one_row.select(F.struct(*cols).alias("__one")).scalar()
+    return df.withColumn("__one", packed).select(*df.columns, *[F.col("__one").getField(c).alias(c) for c in cols])
+
+
 def orphan_count(side: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """Number of side rows whose key matches no event."""
     keys = events.select(key).distinct()
@@ -27,7 +39,7 @@ def join_coverage(events: DataFrame, side: DataFrame, key: str) -> DataFrame:
     side_keys = side.select(key).distinct()
     covered = event_keys.join(side_keys, key, "left_semi").agg(F.count(F.lit(1)).alias("covered"))
     total = event_keys.agg(F.count(F.lit(1)).alias("events"))
-    return total.crossJoin(covered).withColumn(
+    return attach_one_row(total, covered).withColumn(
         "coverage_pct", F.try_divide(F.col("covered") * F.lit(100.0), F.col("events")))
 
 

@@ -107,6 +107,20 @@ def _lerp(a: float, b: float, t: float) -> float:
     return b - d * (1.0 - t) if t >= 0.5 else a + d * t
 
 
+def _with_bands(base: DataFrame, by: list[str], rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """Each row of ``base`` paired with every band of its group (``rows`` hold the group columns first).
+
+    With groups this is an equi-join on the group columns with the broadcast band table (bounded by the
+    groups times the bands per group); without groups the few bands are exploded from literals.
+    """
+    if by:
+        return base.join(F.broadcast(base.sparkSession.createDataFrame(rows, schema)), by, "inner")
+    fields = schema.fields
+    bands = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(r, fields)]) for r in rows]
+    return base.withColumn("__band", F.explode(F.array(*bands))).select(
+        *base.columns, *[F.col("__band").getField(f.name).alias(f.name) for f in fields])
+
+
 def select_ranks(base: DataFrame, by: list[str], by_fields: list, targets: dict) -> dict:
     """Exact order statistics of ``__v`` per group by distributed band refinement.
 
@@ -118,7 +132,6 @@ def select_ranks(base: DataFrame, by: list[str], by_fields: list, targets: dict)
     by the bin count per pass until the band is one value - which is the answer, however many rows hold it.
     Returns ``{(group key, rank): value}``.
     """
-    spark = base.sparkSession
     band_schema = T.StructType(by_fields + [T.StructField("__tid", T.IntegerType()),
                                             T.StructField("__lo", T.DoubleType()),
                                             T.StructField("__hi", T.DoubleType())])
@@ -136,8 +149,7 @@ def select_ranks(base: DataFrame, by: list[str], by_fields: list, targets: dict)
         if not state:
             return done
         bins = max(2, min(REFINE_BINS, BAND_LIMIT // len(state)))
-        bands = spark.createDataFrame([keys[i][0] + (i, lo, hi) for i, (lo, hi, _) in state.items()], band_schema)
-        joined = base.join(F.broadcast(bands), by, "inner") if by else base.crossJoin(F.broadcast(bands))
+        joined = _with_bands(base, by, [keys[i][0] + (i, lo, hi) for i, (lo, hi, _) in state.items()], band_schema)
         inside = joined.where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
         # Halves keep the width finite for any pair of doubles; the index is monotone in the value.
         frac = (F.col("__v") / 2 - F.col("__lo") / 2) / (F.col("__hi") / 2 - F.col("__lo") / 2)
@@ -188,9 +200,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: list[float], by: list[str]
     if not band_rows:
         return spark.createDataFrame([], T.StructType(by_fields + [T.StructField("p", T.DoubleType()),
                                                                   T.StructField("quantile", T.DoubleType())]))
-    bands = spark.createDataFrame(band_rows, band_schema)
     # The band table has (groups x probabilities) rows, bounded above.
-    joined = base.join(F.broadcast(bands), by, "inner") if by else base.crossJoin(F.broadcast(bands))
+    joined = _with_bands(base, by, band_rows, band_schema)
     stats = joined.groupBy(*by, "__j").agg(F.count_if(F.col("__v") < F.col("__lo")).alias("__below"),
                                            F.count_if(F.col("__v") <= F.col("__hi")).alias("__upto")).collect()
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import match_flag
-from riskframe.operators.joins import join_coverage, orphan_count
+from riskframe.operators.joins import attach_one_row, join_coverage, orphan_count
 from riskframe.operators.profile import (equal_width_bin, exact_quantiles, label_correlation as correlate,
                                          level_rates, null_counts, unpivot_struct)
 from riskframe.sources.payments import merge_payment_tables, merged_distinct_payments
@@ -37,7 +37,7 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = distinct_payments(spark, data_dir)
     counts = pay.groupBy(LABEL_COL).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows").alias("__total"))
-    return counts.crossJoin(F.broadcast(total)).select(
+    return attach_one_row(counts, total).select(
         LABEL_COL, "rows", (F.col("rows") / F.col("__total")).alias("share"))
 
 
@@ -52,7 +52,7 @@ def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = distinct_payments(spark, data_dir).select(TIME_COL, LABEL_COL)
     first = pay.agg(F.min(TIME_COL).alias("__t0"))
     day = F.floor((F.col(TIME_COL) - F.col("__t0")) / F.lit(SECONDS_PER_DAY)).cast("long")
-    return (pay.crossJoin(F.broadcast(first)).groupBy(day.alias("day_index"))
+    return (attach_one_row(pay, first).groupBy(day.alias("day_index"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(LABEL_COL).cast("long").alias("positives"))
             .withColumn("fraud_rate", F.col("positives") / F.col("rows")))
 
@@ -71,7 +71,7 @@ def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFram
     q = exact_quantiles(df, value, SUMMARY_PROBS, by)
     wide = q.groupBy(*by).agg(*[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
                                 for p, n in zip(SUMMARY_PROBS, ["q25", "median", "q75"])])
-    return moments.join(wide, by, "left") if by else moments.crossJoin(wide)
+    return moments.join(wide, by, "left") if by else attach_one_row(moments, wide)
 
 
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min(F.struct("fraud_rate", "day_index")).getField("day_index").alias("lowest_day"),
         F.min(F.struct((-F.col("fraud_rate")).alias("r"), F.col("day_index"))).getField("day_index").alias(
             "highest_day"))
-    return stats.crossJoin(extremes).select("count", "mean", "std", "min", "q25", "median", "q75", "max",
+    return attach_one_row(stats, extremes).select("count", "mean", "std", "min", "q25", "median", "q75", "max",
                                             "lowest_day", "highest_day")
 
 
@@ -133,7 +133,7 @@ def identity_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     orphans = orphan_count(side, events, ID_COL)
     side_stats = side.groupBy(ID_COL).agg(F.count(F.lit(1)).alias("__k")).agg(
         F.sum("__k").alias("identity_rows"), F.count_if(F.col("__k") > 1).alias("duplicate_identity_ids"))
-    return cov.crossJoin(orphans).crossJoin(side_stats).select(
+    return attach_one_row(attach_one_row(cov, orphans), side_stats).select(
         F.col("events").alias("payments"), F.col("covered").alias("payments_with_identity"), "coverage_pct",
         F.col("identity_rows").cast("long").alias("identity_rows"),
         F.col("orphan_rows").alias("orphan_identity_rows"), "duplicate_identity_ids")
