@@ -110,14 +110,33 @@ def sample_fraction(df: DataFrame, id_col: str, fraction: float, seed: int = 42)
     return keyed.where(key < bound).drop("__h")
 
 
+def _lowest_hashes(keyed: DataFrame, id_col: str, n: int) -> DataFrame:
+    """The ``n`` rows with the lowest ``(__h, id)`` keys, for a bounded ``n``.
+
+    Seeded hashes are uniform over the 64-bit range, so a cut at about twice the expected share keeps some
+    ``2n`` candidates, selected by a filter on every task; the exact ``n`` lowest are then taken from those
+    few. Should fewer than ``n`` pass (vanishingly rare), the cut is widened and the step repeated.
+    """
+    total = keyed.count()
+    if n >= total:
+        return keyed
+    share = min(1.0, (2.0 * n + 64.0) / total)
+    while share < 1.0:
+        cut = -(1 << 63) + int(share * (1 << 64))
+        candidates = keyed.where(F.col("__h") < F.lit(cut))
+        if candidates.count() >= n:
+            return candidates.orderBy("__h", id_col).limit(n)
+        share = min(1.0, 2.0 * share)
+    return keyed.orderBy("__h", id_col).limit(n)
+
+
 def sample_rows(df: DataFrame, id_col: str, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``n`` rows without replacement (all rows when ``n <= 0`` or ``n`` reaches the row count)."""
     if n <= 0:
         return df
     keyed = df.withColumn("__h", seeded_hash(id_col, seed))
     if n <= TOP_N_LIMIT:
-        # Bounded n: each task keeps its n lowest keys and one merge picks the final n.
-        return keyed.orderBy("__h", id_col).limit(int(n)).drop("__h")
+        return _lowest_hashes(keyed, id_col, int(n)).drop("__h")
     # A seeded hash of distinct ids is (all but) unique, so no primary value is hot.
     ranked = positions(keyed, "__h", id_col, out="__pos", hot_rows=None)
     return ranked.where(F.col("__pos") < F.lit(int(n))).drop("__h", "__pos")

@@ -74,3 +74,13 @@ def test_samples_exact_and_seeded(events):
     assert len(sample_rows(events, "id", 37).toPandas()) == 37
     assert len(sample_rows(events, "id", 5000).toPandas()) == 1000
     assert len(sample_rows(events, "id", 0).toPandas()) == 1000
+
+
+def test_sample_rows_equal_lowest_hashes(spark, events):
+    from riskframe.operators.splits import seeded_hash
+
+    hashed = events.select("id", seeded_hash("id", 42).alias("h")).toPandas()
+    want = sorted(hashed.sort_values(["h", "id"]).id.head(37))
+    assert sorted(sample_rows(events, "id", 37, seed=42).toPandas().id) == want
+    assert sorted(sample_rows(events, "id", 999, seed=42).toPandas().id) == sorted(
+        hashed.sort_values(["h", "id"]).id.head(999))
