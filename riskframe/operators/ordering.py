@@ -31,8 +31,8 @@ BAND_LIMIT = 500_000
 SKETCH_ERROR = 1e-4
 # A primary value with more rows than this is numbered over sub-ranges of its own tiebreak values.
 HOT_ROWS = 1_000_000
-MAX_HOT_VALUES = 4096
-HOT_SUB_RANGES = 256
+MAX_HOT_VALUES = 1024
+HOT_SUB_RANGES = 1024
 
 
 def bucket_count(df: DataFrame, per_partition: int = 4) -> int:
