@@ -143,3 +143,26 @@ def test_first_identity_row_is_smallest_by_values(spark, tmp_path):
     ident.write.parquet(str(tmp_path / "card_identity.parquet"))
     got = sorted(tuple(r) for r in first_identity_rows(spark, str(tmp_path)).collect())
     assert got == [(1, "a", 3.0), (2, None, 9.0)]
+
+
+def test_checkpoint_folder_required_on_a_cluster():
+    from types import SimpleNamespace
+
+    from riskframe.session import checkpoint_dir
+
+    class Conf:
+        def __init__(self):
+            self.values = {}
+
+        def get(self, key, default=None):
+            return self.values.get(key, default)
+
+        def set(self, key, value):
+            self.values[key] = value
+
+    # Stand-in sessions: only the checkpoint setting and the master URL matter here.
+    cluster = SimpleNamespace(conf=Conf(), sparkContext=SimpleNamespace(master="yarn", setCheckpointDir=lambda p: None))
+    with pytest.raises(ValueError):
+        checkpoint_dir(cluster)
+    cluster.conf.set("spark.checkpoint.dir", "hdfs:///shared/ckpt")
+    assert checkpoint_dir(cluster) == "hdfs:///shared/ckpt"
