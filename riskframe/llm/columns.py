@@ -34,8 +34,8 @@ def shingle_hashes(tokens: Column, size: int) -> Column:
     """Distinct hashes of the runs of ``size`` words; the whole sequence if it is shorter; none without words."""
     def runs(w: Column) -> Column:
         whole = F.array(F.xxhash64(w))
-        starts = F.sequence(F.lit(0), F.size(w) - size)
-        each = F.transform(starts, lambda i: F.xxhash64(*[F.get(w, i + k) for k in range(size)]))
+        each = F.slice(F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)])),
+                       1, F.size(w) - size + 1)
         return F.when(F.size(w) >= size, F.array_distinct(each)).when(F.size(w) > 0, whole).otherwise(
             F.array().cast("array<bigint>"))
     return bind(tokens, runs)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.bloom import possible_hits
-from riskframe.llm.columns import bind, shingle_hashes, stored
+from riskframe.llm.columns import bind, shingle_hashes, stored, words
 
 SHINGLE = 5
 PERCENT = 80
@@ -24,34 +24,40 @@ def _needed(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100).cast("int")
 
 
-def _line_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line with a word: its place, and its sorted token set."""
-    lines = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
-    spaced = F.array_remove(F.split(F.translate("value", "\t\r", "  "), " "), "")
-    return lines.select("doc", "line", F.sort_array(shingle_hashes(spaced, SHINGLE)).alias("tokens")).where(
-        F.size("tokens") > 0)
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per line of the documents with a key."""
+    return docs.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
 
 
-def _first_lines(sets: DataFrame) -> DataFrame:
-    """Equal sets as one row: the first place, and the leading tokens. Two seeds make 128 bits."""
+def _tokens(value: Column) -> Column:
+    """The sorted token set of a line; most lines have single spaces only and needn't be cleaned."""
+    clean = ~F.contains(value, F.lit("  ")) & ~value.rlike(r"^ | $|[\t-\r]") & (value != "")
+    return F.sort_array(shingle_hashes(F.when(clean, F.split(value, " ")).otherwise(words(value)), SHINGLE))
+
+
+def _first_lines(lines: DataFrame) -> DataFrame:
+    """Lines with equal token sets as one row: the first place, and the leading tokens. Two seeds make 128 bits."""
     n = F.size("tokens")
     offered = F.least(n, n - _needed(n) + 1 + SPARE)
-    light = sets.select(F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"),
-                        F.struct("doc", "line").alias("at"), n.alias("n"), F.slice("tokens", 1, offered).alias("lead"))
+    light = lines.select("doc", "line", _tokens(F.col("value")).alias("tokens")).where(n > 0).select(
+        F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), F.struct("doc", "line").alias("at"),
+        n.alias("n"), F.slice("tokens", 1, offered).alias("lead"))
     return light.groupBy("h1", "h2").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("lead").alias("lead"))
 
 
-def _lookups(first: DataFrame) -> DataFrame:
+def _lookups(spark: SparkSession, first: DataFrame) -> DataFrame:
     """The rarest offered tokens of each line: one row per line and token that other lines offer too."""
+    counts = first.select(F.explode("lead").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
+    shared = stored(spark, counts.where("df > 1"), "line-tokens")
     offers = first.select("at", "n", F.size("lead").alias("offered"), F.posexplode("lead").alias("place", "token"))
-    shared = offers.groupBy("token").agg(F.count(F.lit(1)).alias("df"), F.min("at").alias("earliest")).where("df > 1")
-    rows = offers.join(shared, "token")
+    rows = possible_hits(offers, "token", shared, "token").join(shared, "token")
     # Matching lines share at least `common` offered tokens, so each may leave out all but one of these.
     common = F.col("offered") - F.col("n") + _needed(F.col("n"))
     line = Window.partitionBy("at")
     rarity = F.row_number().over(line.orderBy("df", "token"))
-    return rows.withColumns({"rank": rarity, "found": F.count(F.lit(1)).over(line)}).where(
-        F.col("rank") <= F.col("found") - common + 1).select("token", "at", "n", "place", "earliest")
+    return stored(spark, rows.withColumns({"rank": rarity, "found": F.count(F.lit(1)).over(line)}).where(
+        F.col("rank") <= F.col("found") - common + 1).select("token", "at", "n", "place"), "line-lookups")
 
 
 def _can_match(n: Column, m: Column, i: Column, j: Column) -> Column:
@@ -71,16 +77,17 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def first_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Places (``doc``, ``line`` from 0) of the lines with words that match no earlier line, by key and position."""
-    sets = _line_sets(docs, key, text)
-    first = stored(spark, _first_lines(sets), "line-first")
-    lookups = stored(spark, _lookups(first), "line-lookups")
+    lines = _lines(docs, key, text)
+    first = stored(spark, _first_lines(lines), "line-first")
+    lookups = _lookups(spark, first)
     wanted = lookups.select(F.xxhash64("at").alias("id"), "at").distinct()
-    places = sets.select(F.struct("doc", "line").alias("at"), "tokens").withColumn("id", F.xxhash64("at"))
+    places = lines.select(F.struct("doc", "line").alias("at"), "value").withColumn("id", F.xxhash64("at"))
     full = stored(spark, possible_hits(places, "id", wanted, "id").join(wanted.select("at"), "at", "left_semi").select(
-        "at", "tokens"), "line-sets")
+        "at", _tokens(F.col("value")).alias("tokens")), "line-sets")
 
     # Most lines match the earliest line that offers one of their tokens; only the others meet all earlier ones.
-    quick = _matches(lookups.where("earliest < at").select(F.col("earliest").alias("earlier"), "at"), full)
+    earliest = lookups.groupBy("token").agg(F.min("at").alias("earlier"))
+    quick = _matches(lookups.join(earliest, "token").where("earlier < at").select("earlier", "at"), full)
     quick = stored(spark, quick, "line-quick")
     other = lookups.join(quick, "at", "left_anti").select("token", "at", "n", "place")
     all_earlier = lookups.select("token", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("j"))
