@@ -2,15 +2,13 @@
 
 A text can only be linked if enough of its leading runs (in order of their hashes) occur elsewhere; most texts
 drop out there. The others are grouped by their rarest shared runs, and each group is searched with inverted lists:
-short lists are merged with a heap, long ones are probed by binary search for what the merge has found.
+short lists are merged, long ones are probed by binary search for what the merge has found.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
-from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -74,19 +72,14 @@ class OverlapIndex:
         n_long = min(int(least / (PROBE * math.log2(lengths.max() + 1) + 1)), least - 1)
         lists = [self.rows[self.starts[i]:self.ends[i]] for i in at]
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long:]
-        found = []
-        for row, hits in groupby(heapq.merge(*[x.tolist() for x in short])):
-            both = sum(1 for _ in hits)
-            if both < least - n_long:
-                continue
-            for i, other in enumerate(long):
-                if not linked(both + len(long) - i, len(query), self.sizes[row]):
-                    break
-                k = np.searchsorted(other, row)
-                both += bool(k < len(other) and other[k] == row)
-            if linked(both, len(query), self.sizes[row]):
-                found.append(row)
-        return found
+        # The short lists are merged in one stable sort, which takes the place of a heap.
+        rows, both = np.unique(np.concatenate(short), return_counts=True)
+        for i, other in enumerate([None, *long]):
+            if other is not None:
+                both = both + (other[np.minimum(np.searchsorted(other, rows), len(other) - 1)] == rows)
+            still = linked(both + len(long) - i, len(query), self.sizes[rows])
+            rows, both = rows[still], both[still]
+        return rows.tolist()
 
 
 def spanning_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -163,10 +156,22 @@ def _common(n: Column) -> Column:
     return F.least(n, n - least + 1 + F.floor(n * SPARE)) - n + least
 
 
-def _enough(shared: DataFrame) -> DataFrame:
-    """Rows of the texts that still have enough shared runs; ``found`` counts them."""
-    counts = shared.groupBy("doc").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("m"))
-    return shared.join(counts.where(F.col("found") >= _common(F.col("m"))).select("doc", "found"), "doc")
+def _enough(shared: DataFrame, common: Column) -> DataFrame:
+    """The texts (``doc``, ``n``) that still have ``common`` shared runs; ``found`` counts them."""
+    return shared.groupBy("doc", "n").agg(F.count(F.lit(1)).alias("found")).where(F.col("found") >= common)
+
+
+def _shared_runs(sets: DataFrame) -> DataFrame:
+    """All runs (``key``) that several of these sets hold, with ``doc`` and its number of runs ``n``."""
+    parts = int((sets.agg(F.sum(F.size("runs"))).first()[0] or 0) / hashing.PART_KEYS) + 1
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            runs, counts = batch.column(1).flatten().to_numpy(), np.diff(batch.column(1).offsets.to_numpy())
+            columns = [np.repeat(batch.column(0).to_numpy(), counts), np.repeat(counts.astype("i4"), counts)]
+            rows = list(hashing.key_rows(runs.view(np.uint64), columns, parts))
+            yield from pa.Table.from_pylist(rows, hashing.packed_arrow(2)).to_batches()
+    return hashing.repeated_keys(sets.select("doc", "runs").mapInArrow(made, hashing.packed_schema(2)), {"doc": "i8", "n": "i4"})
 
 
 def _search(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -229,20 +234,20 @@ def link_texts(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text:
     of a key get the same answer, and a row without a key has no links and a null component.
     """
     keyed = docs.where(F.col(key).isNotNull())
-    shared = stored(spark, _enough(_offers(keyed, key, text)), "overlap-shared")
-    few = shared.select("doc").distinct()
+    few = stored(spark, _enough(_offers(keyed, key, text), _common(F.col("n"))).select("doc"), "overlap-few")
     candidates = possible_hits(keyed.select(F.col(key).cast("long").alias("id"), text), "id", few, "doc")
-    sets = stored(spark, text_sets(candidates, "id", text).join(few, "doc", "left_semi"), "overlap-sets")
-
+    sets = stored(spark, text_sets(candidates, "id", text), "overlap-sets")
     copies = stored(spark, sets.groupBy("h1", "h2").agg(F.min("doc").alias("first")).join(
         sets.select("h1", "h2", "doc"), ["h1", "h2"]).select("doc", "first").distinct(), "overlap-copies")
-    firsts = copies.where("doc = first").select("doc")
 
-    rows = shared.drop("found").join(firsts, "doc")
-    known = rows.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("doc").alias("least")).where("df > 1")
-    rows = _enough(rows.join(known, "key"))
+    # With whole sets, nearly all runs of a linked text must be shared; its rarest ones lead to all partners.
+    sets = sets.select("doc", "runs").join(copies.where("doc = first").select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
+    shared = stored(spark, _shared_runs(sets), "overlap-shared")
+    least = F.ceil(F.col("n") * PERCENT / 100)
+    rows = shared.join(_enough(shared, least).select("doc", "found"), "doc")
+    known = rows.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("doc").alias("least"))
     rank = F.row_number().over(Window.partitionBy("doc").orderBy("df", "key"))
-    edges = rows.withColumn("rank", rank).where(F.col("rank") <= F.col("found") - _common(F.col("n")) + 1)
+    edges = rows.join(known, "key").withColumn("rank", rank).where(F.col("rank") <= F.col("found") - least + 1)
     groups = components(spark, edges.select("doc", "least"), "doc", "least").select(
         F.col("node").alias("doc"), F.col("component").alias("cluster"))
     links = _links(spark, sets.select("doc", "runs").join(groups, "doc"))
