@@ -36,7 +36,7 @@ class CollisionIndex:
     """Sorted projections of one block of vectors."""
 
     def __init__(self, vectors: np.ndarray, longest: float, seed: int = 0):
-        self.vectors = vectors
+        self.vectors, self.longest = vectors, longest
         rng = np.random.default_rng(seed)
         # One more dimension gives all vectors the same length; then the largest inner product is the least distance.
         self.lines = rng.standard_normal((LINES, vectors.shape[1] + 1))
@@ -51,7 +51,8 @@ class CollisionIndex:
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
         """Rows that collide often enough, in the first round of windows that yields ``wanted`` of them."""
-        n, centre = len(self.vectors), self.lines[:, :-1] @ query
+        # The order of inner products doesn't depend on the query's length; the full length tells near from far best.
+        n, centre = len(self.vectors), self.lines[:, :-1] @ (query * (self.longest / np.linalg.norm(query)))
         half = max(self.half, 1e-12)
         while wanted < n:
             low = np.array([np.searchsorted(p, c - half) for p, c in zip(self.places, centre)])
