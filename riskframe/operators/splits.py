@@ -48,13 +48,14 @@ def cumulative_fractions(parts) -> list[float]:
 
 def label_by_cuts(time_col: str, id_col: str, parts, cuts: list) -> Column:
     """Split name from the row key compared with the literal cut keys (None: every row is before it)."""
-    key = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("i"))
     label = None
     for (name, _), cut in zip(parts[:-1], cuts):
         if cut is None:
             before = F.lit(True)
         else:
-            before = key < F.struct(F.lit(cut[0]).alias("t"), F.lit(cut[1]).alias("i"))
+            # Plain comparisons, unlike one of structs, reach the Parquet scan as filters.
+            t, i = F.col(time_col), F.col(id_col)
+            before = (t < F.lit(cut[0])) | ((t == F.lit(cut[0])) & (i < F.lit(cut[1])))
         label = F.when(before, F.lit(name)) if label is None else label.when(before, F.lit(name))
     return label.otherwise(F.lit(parts[-1][0]))
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators.bootstrap import bootstrap_summary, paired_bootstrap
+from riskframe.operators.joins import require_aligned
+from riskframe.plans.evaluation import check_score_alignment
 from riskframe.session import scratch_path
 from riskframe.sources.payments import payments_with_split
 from riskframe.sources.tables import ID_COL, LABEL_COL, read_table
@@ -20,7 +22,7 @@ def paired_scores(spark: SparkSession, data_dir: str, baseline: int, candidate:
                   ) -> tuple[DataFrame, float]:
     """``(id, label, baseline score, candidate score)`` for payments of ``split`` scored by both versions,
     and the train positive rate that sets the review budget."""
-    pay = payments_with_split(spark, data_dir).select(ID_COL, LABEL_COL, "split")
+    pay = payments_with_split(spark, data_dir, [LABEL_COL]).select(ID_COL, LABEL_COL, "split")
     scores = read_table(spark, data_dir, "model_scores").select(ID_COL, "model_version", "score")
     a = scores.where(F.col("model_version") == baseline).select(ID_COL, F.col("score").alias("baseline_score"))
     b = scores.where(F.col("model_version") == candidate).select(ID_COL, F.col("score").alias("candidate_score"))
@@ -44,9 +46,13 @@ def bootstrap_replicates(spark: SparkSession, data_dir: str, replicates: int = 5
 
 
 def compare_significance(spark: SparkSession, data_dir: str, replicates: int = 500, seed: int = 42,
-                         split: str = "val", method: str = "multinomial") -> DataFrame:
+                         split: str = "val", method: str = "multinomial", strict: bool = False) -> DataFrame:
     """Paired bootstrap of version 8 against version 7: means, 95% interval of the difference and verdict
-    for average precision and recall at the review budget."""
+    for average precision and recall at the review budget.
+
+    Payments scored by both versions are compared; ``strict`` refuses versions that scored different ones."""
+    if strict:
+        require_aligned(check_score_alignment(spark, data_dir, BASELINE_VERSION, CANDIDATE_VERSION))
     reps = bootstrap_replicates(spark, data_dir, replicates, seed, split, method)
     return bootstrap_summary(reps).select("metric", "baseline_mean", "candidate_mean", "mean_difference",
                                           "ci_low", "ci_high", "verdict")

@@ -6,8 +6,8 @@ sp AS (SELECT transaction_id, transaction_dt, is_fraud,
 a AS (SELECT m.transaction_id, coalesce(sp.split, 'none') AS split FROM model_scores m LEFT JOIN sp USING (transaction_id) WHERE model_version = 7),
 b AS (SELECT m.transaction_id, coalesce(sp.split, 'none') AS split FROM model_scores m LEFT JOIN sp USING (transaction_id) WHERE model_version = 8),
 j AS (SELECT coalesce(a.split, b.split) AS split, a.transaction_id AS ia, b.transaction_id AS ib
-      FROM a FULL OUTER JOIN b ON a.transaction_id = b.transaction_id AND a.split = b.split)
+      FROM a FULL OUTER JOIN b ON a.transaction_id = b.transaction_id AND a.split = b.split AND a.split <> 'none')
 SELECT split, count(ia)::BIGINT AS baseline_rows, count(ib)::BIGINT AS candidate_rows,
-  count(*) FILTER (WHERE ib IS NULL)::BIGINT AS only_baseline, count(*) FILTER (WHERE ia IS NULL)::BIGINT AS only_candidate,
-  count(*) FILTER (WHERE ib IS NULL) = 0 AND count(*) FILTER (WHERE ia IS NULL) = 0 AND count(ia) = count(ib) AS aligned
-FROM j GROUP BY split
+  count(ia) FILTER (WHERE ib IS NULL)::BIGINT AS only_baseline, count(ib) FILTER (WHERE ia IS NULL)::BIGINT AS only_candidate,
+  count(ia) FILTER (WHERE ib IS NULL) = 0 AND count(ib) FILTER (WHERE ia IS NULL) = 0 AND count(ia) = count(ib) AS aligned
+FROM (SELECT split FROM sp UNION SELECT split FROM j) AS s LEFT JOIN j USING (split) GROUP BY split

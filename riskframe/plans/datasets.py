@@ -22,7 +22,7 @@ from riskframe.sources.tables import ID_COL, LABEL_COL, TIME_COL, distinct_payme
 def build_split_dataset(spark: SparkSession, data_dir: str, parts=THREE_WAY) -> DataFrame:
     """Distinct payments with ``split`` by time order, over the narrow id/time projection."""
     parts = validate_fractions(parts)
-    keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)
+    keys = distinct_payments(spark, data_dir, [TIME_COL]).select(ID_COL, TIME_COL)
     return temporal_split(keys, TIME_COL, ID_COL, parts)
 
 
@@ -57,13 +57,13 @@ def merge_payment_tables(spark: SparkSession, data_dir: str, output_path: str |
 
 def development_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and val rows of the three-way split; test rows are withheld (boundaries over all rows)."""
-    keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)
+    keys = distinct_payments(spark, data_dir, [TIME_COL]).select(ID_COL, TIME_COL)
     return dev_split(keys, TIME_COL, ID_COL, THREE_WAY).select(ID_COL, "split")
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two-way time split: the earliest 80% of payments train, the rest test."""
-    keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)
+    keys = distinct_payments(spark, data_dir, [TIME_COL]).select(ID_COL, TIME_COL)
     return two_way_split(keys, TIME_COL, ID_COL, HOLDOUT[0][1]).select(ID_COL, "split")
 
 
@@ -72,14 +72,14 @@ def sample_train_fraction(spark: SparkSession, data_dir: str, fraction: float =
 
     Taken from the train split before any encoder is fitted, so a tuning run fits on the sample only.
     """
-    train = (payments_with_split(spark, data_dir).where(F.col("split") == "train")
+    train = (payments_with_split(spark, data_dir, [LABEL_COL]).where(F.col("split") == "train")
              .select(ID_COL, TIME_COL, LABEL_COL))
     return sample_fraction(train, ID_COL, fraction, seed)
 
 
 def sample_rows(spark: SparkSession, data_dir: str, n: int = 5000, seed: int = 42) -> DataFrame:
     """Seeded sample of exactly ``n`` payments, or every payment when there are not more."""
-    pay = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL, LABEL_COL)
+    pay = distinct_payments(spark, data_dir, [TIME_COL, LABEL_COL]).select(ID_COL, TIME_COL, LABEL_COL)
     return sample_n(pay, ID_COL, n, seed)
 
 
@@ -87,5 +87,5 @@ def positive_class_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training weight of a fraud row, (1 - r) / r for the train positive rate r; non-fraud rows weigh 1."""
     from riskframe.operators.metrics import class_weight_table
 
-    train = payments_with_split(spark, data_dir).where(F.col("split") == "train")
+    train = payments_with_split(spark, data_dir, [LABEL_COL]).where(F.col("split") == "train")
     return class_weight_table(train, LABEL_COL)

@@ -34,7 +34,7 @@ UPPER_PROBS = [0.5, 0.75, 0.9, 0.95, 0.99]
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each label value among distinct payments."""
-    pay = distinct_payments(spark, data_dir)
+    pay = distinct_payments(spark, data_dir, [LABEL_COL])
     counts = pay.groupBy(LABEL_COL).agg(F.count(F.lit(1)).alias("rows"))
     total = counts.agg(F.sum("rows").alias("__total"))
     return attach_one_row(counts, total).select(
@@ -49,7 +49,7 @@ def time_span_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    pay = distinct_payments(spark, data_dir).select(TIME_COL, LABEL_COL)
+    pay = distinct_payments(spark, data_dir, [TIME_COL, LABEL_COL]).select(TIME_COL, LABEL_COL)
     first = pay.agg(F.min(TIME_COL).alias("__t0"))
     day = F.floor((F.col(TIME_COL) - F.col("__t0")) / F.lit(SECONDS_PER_DAY)).cast("long")
     return (attach_one_row(pay, first).groupBy(day.alias("day_index"))
@@ -88,7 +88,7 @@ def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount summary overall ('all') and per class ('0', '1')."""
-    pay = distinct_payments(spark, data_dir).select(LABEL_COL, "transaction_amt")
+    pay = distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt")
     both = pay.select(F.lit("all").alias("group"), "transaction_amt").unionByName(
         pay.select(F.col(LABEL_COL).cast("string").alias("group"), "transaction_amt"))
     return describe(both, "transaction_amt", ["group"]).select(
@@ -97,14 +97,14 @@ def amount_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper quantiles (0.5 to 0.99) of the amount within each class."""
-    pay = distinct_payments(spark, data_dir).select(LABEL_COL, "transaction_amt")
+    pay = distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt")
     return exact_quantiles(pay, "transaction_amt", UPPER_PROBS, [LABEL_COL]).select(LABEL_COL, "p", "quantile")
 
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negatives, positives and fraud rate per non-null level of product, card network, card kind and
     purchaser domain, ranked within each column by rate, then rows, then level."""
-    pay = distinct_payments(spark, data_dir)
+    pay = distinct_payments(spark, data_dir, [LABEL_COL, *RATE_COLUMNS])
     rates = level_rates(pay, RATE_COLUMNS, LABEL_COL)
     # One window partition per column over aggregated levels (one row per distinct level).
     w = Window.partitionBy("column").orderBy(F.col("rate").desc(), F.col("rows").desc(), F.col("level").asc())
@@ -114,7 +114,7 @@ def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_email_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fraud rate and rows by whether the two e-mail domains match, on all payments and on those with both."""
-    pay = distinct_payments(spark, data_dir).select(
+    pay = distinct_payments(spark, data_dir, [LABEL_COL, "p_emaildomain", "r_emaildomain"]).select(
         LABEL_COL, match_flag("p_emaildomain", "r_emaildomain").alias("email_match"),
         (F.col("p_emaildomain").isNotNull() & F.col("r_emaildomain").isNotNull()).alias("__both"))
     subsets = pay.select(LABEL_COL, "email_match", F.explode(F.when(

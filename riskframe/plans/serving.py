@@ -60,7 +60,7 @@ def score_frame(df: DataFrame, model: TreeModel, keep: list[str], threshold: flo
 def score_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct payment scored by the serving model: margin, probability, decision at 0.5."""
     model = load_serving_model(spark, data_dir)
-    pay = distinct_payments(spark, data_dir)
+    pay = distinct_payments(spark, data_dir, model.features())
     return score_frame(pay, model, [ID_COL]).select(ID_COL, "margin", "fraud_probability", "prediction",
                                                     "model_version")
 
@@ -69,7 +69,7 @@ def evaluate_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per split: rows, positives, average precision, ROC AUC and review-budget metrics of the serving
     model, with the budget set by the train positive rate."""
     model = load_serving_model(spark, data_dir)
-    pay = payments_with_split(spark, data_dir)
+    pay = payments_with_split(spark, data_dir, [LABEL_COL, *model.features()])
     scored = score_frame(pay, model, ["split", LABEL_COL]).select("split", LABEL_COL, F.col("__p").alias("score"))
     rate = positive_rate_table(pay.where(F.col("split") == "train"), LABEL_COL)
     m = ranking_metrics(scored, LABEL_COL, "score", by=["split"], rate_table=rate)
@@ -84,10 +84,14 @@ def flag_payments_for_review(spark: SparkSession, data_dir: str) -> DataFrame:
     (probability descending, id ascending) with an exact distributed rank."""
     _, threshold = serving_model_version(spark, data_dir)
     model = load_serving_model(spark, data_dir)
-    pay = distinct_payments(spark, data_dir)
     keep = [ID_COL, TIME_COL, "card1", "transaction_amt"]
+    pay = distinct_payments(spark, data_dir, [*keep, *model.features()])
     scored = score_frame(pay, model, keep).where(F.col("__p") >= F.lit(threshold))
     flagged = scored.select(*keep, F.col("__p").alias("fraud_probability"), (-F.col("__p")).alias("__neg"))
+    # The rank reads its input several times; the payments are scored once.
+    path = scratch_path(spark, f"review/{uuid.uuid4().hex}")
+    flagged.write.parquet(path)
+    flagged = spark.read.parquet(path)
     ranked = positions(flagged, "__neg", ID_COL, out="__pos")
     return ranked.select(*keep, "fraud_probability", (F.col("__pos") + 1).alias("review_rank"))
 
@@ -96,7 +100,7 @@ def serving_model_ap_by_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation average precision of the serving model's margin after each boosting round; the best
     round is the highest, the earliest winning a tie."""
     model = load_serving_model(spark, data_dir)
-    val = payments_with_split(spark, data_dir).where(F.col("split") == "val")
+    val = payments_with_split(spark, data_dir, [LABEL_COL, *model.features()]).where(F.col("split") == "val")
     running = score_rows(val, model.compile(), [LABEL_COL], per_round=True)
     rounds = running.select(LABEL_COL, F.posexplode("round_margins").alias("__i", "margin")).withColumn(
         "round", (F.col("__i") + 1).cast("long"))
@@ -189,7 +193,7 @@ def attribution_frame(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
     """Distinct payments with one ``attr_{feature}`` column per model feature, the feature list and the
     expected margin (the attribution baseline)."""
     compiled = load_serving_model(spark, data_dir).compile(with_attributions=True)
-    wide = attribute_rows(distinct_payments(spark, data_dir), compiled, [ID_COL])
+    wide = attribute_rows(distinct_payments(spark, data_dir, compiled.features), compiled, [ID_COL])
     return wide, compiled.features, compiled.expected
 
 

@@ -25,9 +25,9 @@ def merge_payment_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich(read_table(spark, data_dir, "card_txn"), identity_rows(spark, data_dir), ID_COL)
 
 
-def merged_distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+def merged_distinct_payments(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Distinct payments left-joined to identity rows: k identity rows give k rows, none gives nulls."""
-    return enrich(distinct_payments(spark, data_dir), identity_rows(spark, data_dir), ID_COL)
+    return enrich(distinct_payments(spark, data_dir, columns), identity_rows(spark, data_dir), ID_COL)
 
 
 def first_identity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +49,16 @@ def payments_with_one_identity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_keys(spark: SparkSession, data_dir: str, parts=THREE_WAY) -> DataFrame:
     """``(transaction_id, split)`` for every distinct payment, by time order."""
-    keys = distinct_payments(spark, data_dir).select(ID_COL, TIME_COL)
+    keys = distinct_payments(spark, data_dir, [TIME_COL]).select(ID_COL, TIME_COL)
     return temporal_split(keys, TIME_COL, ID_COL, parts).select(ID_COL, "split")
 
 
-def payments_with_split(spark: SparkSession, data_dir: str, parts=THREE_WAY) -> DataFrame:
-    """Distinct payments with their time split.
+def payments_with_split(spark: SparkSession, data_dir: str, columns: list[str] | None = None,
+                        parts=THREE_WAY) -> DataFrame:
+    """Distinct payments with their time split, and of the other columns those listed (all by default).
 
     The rank runs on the narrow ``(id, time)`` projection only; wide rows are labelled against the
     broadcast boundary keys without a join on the id.
     """
-    return temporal_split(distinct_payments(spark, data_dir), TIME_COL, ID_COL, parts)
+    columns = None if columns is None else [TIME_COL, *columns]
+    return temporal_split(distinct_payments(spark, data_dir, columns), TIME_COL, ID_COL, parts)

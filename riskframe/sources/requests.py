@@ -1,8 +1,8 @@
 """Scoring requests: JSON bodies ``{"features": {column: value or null}}`` turned into typed rows.
 
-Bodies are parsed once with ``try_parse_json`` into Spark's VARIANT type, which tells apart text that is not
-JSON (null), JSON that is not an object, an object without ``features``, and ``features`` that is not an
-object. The same expressions serve batch and streaming frames.
+Bodies are parsed with ``try_parse_json`` into Spark's VARIANT type, which tells apart text that is not JSON
+(null), JSON that is not an object, an object without ``features``, and ``features`` that is not an object. The
+parser stops after the first value, so a body counts as JSON only if it is also valid inside brackets. The same expressions serve batch and streaming frames.
 """
 
 from __future__ import annotations
@@ -13,8 +13,18 @@ from pyspark.sql import functions as F
 REASONS = ("empty", "not_json", "no_features", "features_not_object")
 
 
+# A JSON number, which numeric text must also be to count as a value.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def parsed(body: str = "body") -> Column:
-    return F.try_parse_json(F.col(body))
+    """The body as a variant, or null unless it is exactly one JSON value."""
+    text = F.col(body)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    alone = keyed.isNotNull() & F.try_variant_get(listed, "$[0]", "variant").isNotNull() & F.try_variant_get(
+        listed, "$[1]", "variant").isNull()
+    return F.when(alone, F.try_parse_json(text))
 
 
 def features_variant(body: str = "body") -> Column:
@@ -30,7 +40,7 @@ def invalid_reason(body: str = "body") -> Column:
     text = F.col(body)
     v = parsed(body)
     feats = features_variant(body)
-    return (F.when(text.isNull() | (F.trim(text) == ""), F.lit("empty"))
+    return (F.when(text.isNull() | text.rlike(r"^\s*$"), F.lit("empty"))
             .when(v.isNull(), F.lit("not_json"))
             .when(~_is_object(v) | feats.isNull(), F.lit("no_features"))
             .when(~_is_object(feats), F.lit("features_not_object")))
@@ -39,7 +49,9 @@ def invalid_reason(body: str = "body") -> Column:
 def feature_value(feats: Column, name: str) -> Column:
     """A feature as double: JSON numbers and numeric text parse; other text, JSON null, an absent key and
     non-finite numbers give null."""
-    x = F.try_variant_get(feats, f"$.{name}", "double")
+    value = F.try_variant_get(feats, f"$.{name}", "variant")
+    text = F.when(~F.schema_of_variant(value).isin("BOOLEAN"), F.try_variant_get(feats, f"$.{name}", "string"))
+    x = F.when(text.rlike(NUMBER), F.trim(text).try_cast("double"))
     finite = x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     return F.when(finite, x)
 

@@ -61,15 +61,20 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     return df.withColumns(fixes) if fixes else df
 
 
-def distinct_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``card_txn`` reduced to one row per payment.
+def distinct_payments(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """``card_txn`` reduced to one row per payment, with the id and the listed columns (all by default).
+
+    Columns are chosen before rows are compared, so a job scans and shuffles only what it names.
 
     Repeated deliveries of a payment are exact copies, so the whole-row distinct keeps exactly one row per
     id. It is planned as a hash aggregate with a map-side partial step, so a payment delivered many times
     collapses before the shuffle; deduplicating on the id alone would aggregate ``first`` of every other
     column, which the string columns force onto a sort of the whole wide table.
     """
-    return read_table(spark, data_dir, "card_txn").distinct()
+    payments = read_table(spark, data_dir, "card_txn")
+    if columns is not None:
+        payments = payments.select(*dict.fromkeys([ID_COL, *columns]))
+    return payments.distinct()
 
 
 def identity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
