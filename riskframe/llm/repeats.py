@@ -71,17 +71,24 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[n
 
 
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
-    """Suffixes sorted by at least their first ``length`` bytes, by doubling the sorted length."""
+    """Suffixes sorted by at least their first ``length`` bytes.
+
+    Each round sorts by the ranks of as many following stretches as fit into one number.
+    """
     key, known = _eight(data), 8
+    bits = (len(data) + 1).bit_length()
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         rank = np.empty(len(data), np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ordered[1:] != ordered[:-1]]))
         if known >= length:
             return order
-        later = np.concatenate([rank[known:] + 1, np.zeros(min(known, len(data)), np.int64)])
-        key, known = rank * (len(data) + 1) + later, known * 2
+        key, step = rank + 1, known
+        for _ in range(63 // bits - 1):
+            key <<= bits
+            key[: max(len(data) - known, 0)] += rank[known:] + 1
+            known += step
 
 
 def long_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
@@ -93,7 +100,7 @@ def long_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
     reached after ``length`` steps share more. Each interval goes on only if its end was new.
     """
     n = len(data)
-    transform = data[order - 1].astype(np.int64)
+    transform = data[order - 1]
     extended = np.empty(n, np.int64)  # where the suffix that is one byte longer stands
     extended[np.argsort(transform, kind="stable")] = np.arange(n)
     reached = np.zeros(n + 1, bool)
@@ -104,7 +111,7 @@ def long_prefixes(data: np.ndarray, order: np.ndarray, length: int) -> np.ndarra
         sizes = end - start
         interval = np.repeat(np.arange(len(start)), sizes)
         at = np.arange(len(interval)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + start[interval]
-        to, own = extended[at], (serial + interval) * 256 + transform[at]
+        to, own = extended[at], (serial + interval) * 256 + transform[at]  # one name for each interval and byte
         serial += len(start)
         owner[to + 1] = own
         start, end = np.sort(to[owner[to] != own]), np.sort(to[owner[to + 2] != own]) + 1
