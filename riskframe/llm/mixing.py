@@ -60,8 +60,10 @@ def mix(spark: SparkSession, docs: DataFrame, levels: list[str], weights: dict[t
     size counts as 0, documents without tokens or
     without a key are never taken, repeated rows of a key are taken together, and an empty table gives an empty mix.
     """
-    sized = docs.withColumn("__tokens", F.coalesce(tokens, F.lit(0)).cast("long"))
-    leaves = stored(spark, sized.groupBy(*levels).agg(F.sum("__tokens").alias("size")), "mix-leaves")
+    # Texts are read once for their sizes; all planning works on these.
+    light = stored(spark, docs.select(F.col(key).alias("__key"), *levels, tokens.cast("long").alias("__tokens")).where(
+        "__tokens > 0 and __key is not null").distinct(), "mix-sizes")
+    leaves = stored(spark, light.groupBy(*levels).agg(F.sum("__tokens").alias("size")), "mix-leaves")
     size = leaves.agg(F.sum("size")).first()[0] or 0
     given = budgets(leaves.withColumn("capacity", F.col("size") * epochs), levels, weights, size if total is None else total)
     plan = given.join(leaves.select(*[F.col(c).alias(f"__s{i}") for i, c in enumerate(levels)], "size"),
@@ -70,18 +72,18 @@ def mix(spark: SparkSession, docs: DataFrame, levels: list[str], weights: dict[t
     plan = stored(spark, plan.select(*[F.col(c).alias(f"__l{i}") for i, c in enumerate(levels)],
                                      F.floor(F.col("budget") / F.col("size") + 1e-9).alias("__whole"),
                                      F.col("budget").alias("__budget"), F.col("size").alias("__size")), "mix-plan")
-    light = sized.where("__tokens > 0").select(F.col(key).alias("__key"), *levels, "__tokens").distinct()
     planned = light.join(plan, [F.col(c).eqNullSafe(F.col(f"__l{i}")) for i, c in enumerate(levels)])
     # Only the cut epoch needs an order, and its seed is its number.
     cut = with_running_total(planned.select("__key", *levels, "__tokens", "__whole", "__budget", "__size"), levels,
                              F.xxhash64(F.lit(seed), "__whole", "__key"), F.col("__tokens"), "__before")
     rest = F.round(F.col("__budget") - F.col("__whole") * F.col("__size") - F.col("__before")).cast("long")
-    taken = cut.select("__key", "__whole", F.least(rest, "__tokens").alias("__part"))
-    full = F.transform(F.sequence(F.lit(0), F.col("__whole") - 1), lambda e: F.struct(e.alias("e"), F.lit(None).cast("long").alias("n")))
+    taken = cut.select("__key", "__whole", "__tokens", F.least(rest, "__tokens").alias("__part"))
+    full = F.transform(F.sequence(F.lit(0), F.col("__whole") - 1), lambda e: F.struct(
+        e.alias("e"), F.col("__tokens").alias("n")))
     last = F.array(F.struct(F.col("__whole").alias("e"), F.col("__part").alias("n")))
     none = F.array().cast("array<struct<e:bigint,n:bigint>>")
     parts = F.concat(F.when(F.col("__whole") > 0, full).otherwise(none), F.when(F.col("__part") > 0, last).otherwise(none))
     chosen = taken.select("__key", F.explode(parts).alias("__take"))
-    return sized.join(chosen, F.col(key) == F.col("__key")).withColumns({
-        "mix_epoch": F.col("__take.e").cast("int"), "mix_tokens": F.coalesce("__take.n", "__tokens"),
-    }).drop("__key", "__take", "__tokens")
+    return docs.join(chosen, F.col(key) == F.col("__key")).withColumns({
+        "mix_epoch": F.col("__take.e").cast("int"), "mix_tokens": F.col("__take.n"),
+    }).drop("__key", "__take")
