@@ -57,12 +57,13 @@ class RangeHash:
         return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
-    """Per text, the sorted hashes of its different runs of ``size`` words, in lower case.
+def shingle_runs(data: np.ndarray, offsets: np.ndarray, size: int, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of each text's different runs of ``size`` words, text after text, and their number per text.
 
-    A shorter text has its whole word sequence as its only run; one without words has none.
+    A shorter text has its whole word sequence as its only run; one without words has none. ``fold`` puts A-Z in
+    lower case first.
     """
-    data = LOWER[data]
+    data = LOWER[data] if fold else data
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     word = np.concatenate([[False], ~SPACE[data], [False]])
@@ -72,14 +73,29 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     weights = mixed(np.arange(1, size + 1, dtype=np.uint64)) | np.uint64(1)
     runs = mixed(sum(hashes[k:len(starts) + k] * w for k, w in enumerate(weights)))
     first = np.searchsorted(starts, offsets)
-    out = []
-    for a, b in zip(first[:-1], first[1:]):
-        if b - a >= size:
-            out.append(np.unique(runs[a:b - size + 1]))
-        else:
-            short = (hashes[a:b] * weights[:b - a]).sum(dtype=np.uint64, keepdims=True) + np.uint64(b - a)
-            out.append(mixed(short)[: b - a])
-    return out
+    n, first = np.diff(first), first[:-1]
+    short = np.flatnonzero((n > 0) & (n < size))
+    whole = n[short].astype(np.uint64)
+    for k, w in enumerate(weights[:-1]):
+        whole += np.where(k < n[short], hashes[first[short] + k] * w, np.uint64(0))
+    runs[first[short]] = mixed(whole)
+    counts = np.maximum(n - size + 1, np.minimum(n, 1))
+    text = np.repeat(np.arange(len(n)), n)
+    inside = np.arange(len(text)) - first[text] < counts[text]
+    runs, text = runs[inside], text[inside]
+    cuts = np.cumsum(np.concatenate([[0], counts])).tolist()
+    for a, b in zip(cuts[:-1], cuts[1:]):
+        runs[a:b].sort()
+    new = np.ones(len(runs), bool)
+    new[1:] = (runs[1:] != runs[:-1]) | (text[1:] != text[:-1])
+    return runs[new], np.bincount(text[new], minlength=len(n))
+
+
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
+    """The runs of ``shingle_runs`` as one array per text."""
+    runs, counts = shingle_runs(data, offsets, size)
+    cuts = np.cumsum(np.concatenate([[0], counts])).tolist()
+    return [runs[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
 def key_rows(key: np.ndarray, columns: list[np.ndarray], parts: int) -> Iterator[dict]:
