@@ -1,63 +1,124 @@
 """Line dedup: an exact set-similarity join of all lines, which removes every line that resembles an earlier one.
 
 A line's tokens are its runs of five words. Two lines match when their token sets have a Jaccard similarity of
-at least 0.8. Matching lines must share tokens among the first few of each line in any common order, so
-only those are compared; of these, a line looks up the rarest ones.
+at least 0.8. Most lines share too few tokens with others to match any and drop out first. The others order their
+tokens by rarity; lines that match have a token in common among the rarest ones of each, at places that leave room for
+enough others. Only such pairs are compared.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm import hashing
 from riskframe.llm.bloom import possible_hits
-from riskframe.llm.columns import bind, shingle_hashes, stored, words
+from riskframe.llm.columns import bind, stored
 
 SHINGLE = 5
 PERCENT = 80
-#: Tokens that each line offers beyond the least number, so that its most common ones can be passed over.
+#: Tokens that each line offers beyond the least number; the more, the fewer lines stay by chance.
 SPARE = 2
+SLICE_BYTES = 1 << 21
+#: Bytes of text for each offered token, roughly.
+BYTES_PER_TOKEN = 25
+LINE = {"doc": "i8", "line": "i4", "n": "i4"}
 
 
-def _needed(n: Column) -> Column:
+def _needed(n):
     """Least overlap of a set of n tokens with any set that it matches."""
-    return F.ceil(n * PERCENT / 100).cast("int")
+    return -(-n * PERCENT // 100)
 
 
-def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row per line of the documents with a key."""
-    return docs.where(F.col(key).isNotNull()).select(
-        F.col(key).alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
+def _offered(n: np.ndarray) -> np.ndarray:
+    """How many of its n tokens, in order of their hashes, a line offers."""
+    return np.minimum(n, n - _needed(n) + 1 + SPARE)
 
 
-def _tokens(value: Column) -> Column:
-    """The sorted token set of a line; most lines have single spaces only and needn't be cleaned."""
-    clean = ~F.contains(value, F.lit("  ")) & ~value.rlike(r"^ | $|[\t-\r]") & (value != "")
-    return F.sort_array(shingle_hashes(F.when(clean, F.split(value, " ")).otherwise(words(value)), SHINGLE))
+def _least(n: Column) -> Column:
+    return F.ceil(n * PERCENT / 100).cast("int")
 
 
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Lines with equal token sets as one row: the first place, and the leading tokens. Two seeds make 128 bits."""
-    n = F.size("tokens")
-    offered = F.least(n, n - _needed(n) + 1 + SPARE)
-    light = lines.select("doc", "line", _tokens(F.col("value")).alias("tokens")).where(n > 0).select(
-        F.xxhash64("tokens").alias("h1"), F.xxhash64(F.lit(1), "tokens").alias("h2"), F.struct("doc", "line").alias("at"),
-        n.alias("n"), F.slice("tokens", 1, offered).alias("lead"))
-    return light.groupBy("h1", "h2").agg(F.min("at").alias("at"), F.first("n").alias("n"), F.first("lead").alias("lead"))
+def _common(n: Column) -> Column:
+    """How many of their offered tokens two matching lines share at least."""
+    return F.least(n, n - _least(n) + 1 + SPARE) - n + _least(n)
 
 
-def _lookups(spark: SparkSession, first: DataFrame) -> DataFrame:
-    """The rarest offered tokens of each line: one row per line and token that other lines offer too."""
-    counts = first.select(F.explode("lead").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    shared = stored(spark, counts.where("df > 1"), "line-tokens")
-    offers = first.select("at", "n", F.size("lead").alias("offered"), F.posexplode("lead").alias("place", "token"))
-    rows = possible_hits(offers, "token", shared, "token").join(shared, "token")
-    # Matching lines share at least `common` offered tokens, so each may leave out all but one of these.
-    common = F.col("offered") - F.col("n") + _needed(F.col("n"))
-    line = Window.partitionBy("at")
-    rarity = F.row_number().over(line.orderBy("df", "token"))
-    return stored(spark, rows.withColumns({"rank": rarity, "found": F.count(F.lit(1)).over(line)}).where(
-        F.col("rank") <= F.col("found") - common + 1).select("token", "at", "n", "place"), "line-lookups")
+def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row per line of the documents with a key."""
+    return docs.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("long").alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
+
+
+def _packed(tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray, doc: pa.Array, line: pa.Array,
+            parts: int) -> Iterator[pa.RecordBatch]:
+    columns = [np.repeat(c, counts) for c in (doc.to_numpy(), line.to_numpy(), sizes.astype(np.int32))]
+    yield from pa.Table.from_pylist(list(hashing.key_rows(tokens, columns, parts)), hashing.packed_arrow(3)).to_batches()
+
+
+def _offers(lines: DataFrame, parts: int) -> DataFrame:
+    """Offered tokens (``key``) that several lines offer, with the ``doc``, ``line`` and set size ``n`` of each."""
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
+                tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
+                place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
+                lead = tokens[place < np.repeat(_offered(n), n)]
+                yield from _packed(lead, _offered(n), n, *[batch.column(i).slice(row, len(n)) for i in (0, 1)], parts)
+    return hashing.repeated_keys(lines.select("doc", "line", "value").mapInArrow(made, hashing.packed_schema(3)), LINE)
+
+
+def _sets(lines: DataFrame) -> DataFrame:
+    """The ``tokens`` of every line with words, and two hashes ``h1`` and ``h2`` of the whole set."""
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
+                tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
+                ends = np.concatenate([[0], np.cumsum(n)])
+                whole = []
+                for h in (hashing.mixed(tokens), hashing.mixed(~tokens)):
+                    sums = np.concatenate([[np.uint64(0)], np.cumsum(h)])
+                    whole.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
+                made = pa.RecordBatch.from_arrays(
+                    [*[batch.column(i).slice(row, len(n)) for i in (0, 1)],
+                     pa.ListArray.from_arrays(ends.astype(np.int32), tokens.view(np.int64)), *whole],
+                    names=["doc", "line", "tokens", "h1", "h2"])
+                yield made.filter(pa.array(n > 0))
+    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, tokens array<long>, h1 long, h2 long")
+
+
+def _shared_tokens(sets: DataFrame) -> DataFrame:
+    """All tokens (``key``) that several of these sets hold, with the ``doc``, ``line`` and set size ``n`` of each."""
+    parts = int((sets.agg(F.sum(F.size("tokens"))).first()[0] or 0) / hashing.PART_KEYS) + 1
+
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = np.diff(batch.column(2).offsets.to_numpy())
+            yield from _packed(batch.column(2).flatten().to_numpy().view(np.uint64), n, n, batch.column(0), batch.column(1), parts)
+    return hashing.repeated_keys(sets.select("doc", "line", "tokens").mapInArrow(made, hashing.packed_schema(3)), LINE)
+
+
+def _lookups(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """The tokens by which each line (``at``) finds all lines that it matches: the rarest ones that it shares.
+
+    ``place`` is the token's place among the line's ``n`` tokens in order of rarity. ``first`` is the earliest line with the
+    token, and ``main`` the one with most copies.
+    """
+    shared = stored(spark, _shared_tokens(sets), "line-shared")
+    enough = shared.groupBy("doc", "line").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where(
+        F.col("found") >= _least(F.col("n")))
+    rows = shared.drop("n").join(enough.join(sets.select("doc", "line", "copies"), ["doc", "line"]), ["doc", "line"]).withColumn(
+        "at", F.struct("doc", "line"))
+    known = rows.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("at").alias("first"), F.min_by(
+        "at", F.struct(-F.col("copies"), "at")).alias("main"))
+    rank = F.row_number().over(Window.partitionBy("at").orderBy("df", "key"))
+    return stored(spark, rows.join(known.where("df > 1"), "key").withColumn("rank", rank).withColumn(
+        "place", (F.col("n") - F.col("found") + F.col("rank") - 1).cast("int")).where(
+        F.col("place") <= F.col("n") - _least(F.col("n"))).select("key", "at", "n", "place", "first", "main"), "line-lookups")
 
 
 def _can_match(n: Column, m: Column, i: Column, j: Column) -> Column:
@@ -68,57 +129,61 @@ def _can_match(n: Column, m: Column, i: Column, j: Column) -> Column:
 
 def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Of candidate pairs (earlier, at), the later lines whose sets really match."""
-    a = sets.select(F.col("at").alias("earlier"), F.col("tokens").alias("a"))
-    b = sets.select("at", F.col("tokens").alias("b"))
+    a = sets.select(F.struct("doc", "line").alias("earlier"), F.col("tokens").alias("a"))
+    b = sets.select(F.struct("doc", "line").alias("at"), F.col("tokens").alias("b"))
     both = F.size(F.array_intersect("a", "b"))
-    return pairs.distinct().join(a, "earlier").join(b, "at").where(
+    return pairs.join(a, "earlier").join(b, "at").where(
         both * (100 + PERCENT) >= (F.size("a") + F.size("b")) * PERCENT).select("at").distinct()
 
 
-def first_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Places (``doc``, ``line`` from 0) of the lines with words that match no earlier line, by key and position."""
-    lines = _lines(docs, key, text)
-    first = stored(spark, _first_lines(lines), "line-first")
-    lookups = _lookups(spark, first)
-    wanted = lookups.select(F.xxhash64("at").alias("id"), "at").distinct()
-    places = lines.select(F.struct("doc", "line").alias("at"), "value").withColumn("id", F.xxhash64("at"))
-    full = stored(spark, possible_hits(places, "id", wanted, "id").join(wanted.select("at"), "at", "left_semi").select(
-        "at", _tokens(F.col("value")).alias("tokens")), "line-sets")
-
-    # Most lines match the earliest line that offers one of their tokens; only the others meet all earlier ones.
-    earliest = lookups.groupBy("token").agg(F.min("at").alias("earlier"))
-    quick = _matches(lookups.join(earliest, "token").where("earlier < at").select("earlier", "at"), full)
-    quick = stored(spark, quick, "line-quick")
-    other = lookups.join(quick, "at", "left_anti").select("token", "at", "n", "place")
-    all_earlier = lookups.select("token", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("j"))
-    slow = other.join(all_earlier, "token").where((F.col("earlier") < F.col("at")) & _can_match(
-        F.col("n"), F.col("m"), F.col("place"), F.col("j"))).select("earlier", "at")
-    similar = quick.union(_matches(slow, full))
-    return first.select("at").join(similar, "at", "left_anti").select("at.doc", "at.line")
+def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Places (``doc``, ``line`` from 0) of all lines that match an earlier line, by key and position."""
+    lines = _lines(docs, key, text).withColumn("id", F.xxhash64("doc", "line"))
+    offers = _offers(lines, hashing.parts_for(docs, text, BYTES_PER_TOKEN))
+    few = stored(spark, offers.groupBy("doc", "line", "n").agg(F.count(F.lit(1)).alias("found")).where(
+        F.col("found") >= _common(F.col("n"))).select(F.xxhash64("doc", "line").alias("id")), "line-few")
+    every = stored(spark, _sets(possible_hits(lines, "id", few, "id")), "line-sets")
+
+    # Lines with equal sets are compared with others as one.
+    equal = stored(spark, every.groupBy("h1", "h2").agg(
+        F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("copies")), "line-equal")
+    copies = every.select("h1", "h2", "doc", "line").join(equal.where("copies > 1"), ["h1", "h2"]).where(
+        F.struct("doc", "line") > F.col("at")).select("doc", "line")
+    sets = every.select("doc", "line", "tokens").join(equal.select("at.doc", "at.line", "copies"), ["doc", "line"]).dropDuplicates(
+        ["doc", "line"])
+    lookups = _lookups(spark, sets)
+
+    # Most lines match the one with most copies or the earliest one; only the others meet all earlier ones.
+    near = lookups.select("at", F.explode(F.array("main", "first")).alias("earlier")).where("earlier < at").groupBy(
+        "at", "earlier").count()
+    likely = near.groupBy("at").agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
+    quick = stored(spark, _matches(likely, sets), "line-quick")
+    other = lookups.join(quick, "at", "left_anti").select("key", "at", "n", "place")
+    all_earlier = lookups.select("key", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("j"))
+    slow = other.join(all_earlier, "key").where((F.col("earlier") < F.col("at")) & _can_match(
+        F.col("n"), F.col("m"), F.col("place"), F.col("j"))).select("earlier", "at").distinct()
+    return quick.union(_matches(slow, sets)).select("at.doc", "at.line").union(copies)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove every line that matches an earlier line of the corpus, whether or not that one stays.
 
-    Adds ``n_lines`` and ``n_removed_lines``. Documents are ordered by ``key``. Lines without words stay, and so do
-    all documents: one of which nothing is left has an empty text. Lines of fewer than five words match equal word
-    sequences only. A null text stays null and has no lines.
+    Adds ``n_lines`` and ``n_removed_lines``. Documents are ordered by ``key``, an integer. Lines without words stay,
+    and so do all documents: one of which nothing is left has an empty text. Lines of fewer than five words match equal
+    word sequences only. A null text stays null and has no lines.
     Repeated rows of a key count as one document, and a row without a key stays as it is.
     """
-    own = first_lines(spark, docs, key, text).groupBy(F.col("doc").alias("__doc")).agg(
-        F.collect_list("line").alias("__own"))
-
-    def kept(lines: Column) -> Column:
-        blank = F.filter(F.transform(lines, lambda x, i: F.when(x.rlike(r"^[ \t\r]*$"), i)), lambda i: i.isNotNull())
-        return F.sort_array(F.concat(F.coalesce("__own", F.array().cast("array<int>")), blank))
+    gone = repeated_lines(spark, docs, key, text).groupBy(F.col("doc").alias("__doc")).agg(
+        F.collect_set("line").alias("__gone"))
 
     def rebuilt(lines: Column) -> Column:
-        return bind(kept(lines), lambda at: F.struct(
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.coalesce("__gone", F.array().cast("array<int>")))
+        return bind(left, lambda at: F.struct(
             F.array_join(F.transform(at, lambda i: F.get(lines, i)), "\n").alias("text"),
             F.size(lines).alias("n"), F.size(at).alias("left")))
 
     lines = F.when(F.col(text).isNotNull() & F.col(key).isNotNull(), bind(F.split(text, "\n"), rebuilt))
-    return docs.join(own, F.col(key) == F.col("__doc"), "left").withColumn("__new", lines).withColumns({
+    return docs.join(gone, F.col(key) == F.col("__doc"), "left").withColumn("__new", lines).withColumns({
         text: F.when(F.col(key).isNull(), F.col(text)).otherwise(F.col("__new.text")), "n_lines": F.coalesce("__new.n", F.lit(0)),
         "n_removed_lines": F.coalesce(F.col("__new.n") - F.col("__new.left"), F.lit(0)),
-    }).drop("__doc", "__own", "__new")
+    }).drop("__doc", "__gone", "__new")
