@@ -98,11 +98,12 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.nd
     return [runs[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def key_rows(key: np.ndarray, columns: list[np.ndarray], parts: int) -> Iterator[dict]:
+def key_rows(key: np.ndarray, columns: list[np.ndarray], parts: int, kind: str = "u8") -> Iterator[dict]:
     """Pack the keys of one slice, each with its columns, into one row per part of the key space.
 
     A key found twice here is known to be repeated. Only one of its rows goes to the key's own part, marked as such;
-    the others are spread, so that a very common key doesn't fill its part.
+    the others are spread, so that a very common key doesn't fill its part. With the ``kind`` "u4", only the lower half
+    of a key is packed: half the bytes, but one key in some thousands is then taken as repeated by chance.
     """
     if not len(key):
         return
@@ -116,22 +117,22 @@ def key_rows(key: np.ndarray, columns: list[np.ndarray], parts: int) -> Iterator
     part, key, twice, columns = part[order], key[order], twice[order], [c[order] for c in columns]
     cuts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1], [True]]))
     for a, b in zip(cuts[:-1], cuts[1:]):
-        yield {"part": int(part[a]), "twice": twice[a:b].tobytes(), "key": key[a:b].tobytes(),
+        yield {"part": int(part[a]), "twice": twice[a:b].tobytes(), "key": key[a:b].astype(kind).tobytes(),
                **{f"c{i}": c[a:b].tobytes() for i, c in enumerate(columns)}}
 
 
-def repeated_keys(packed: DataFrame, columns: dict[str, str]) -> DataFrame:
+def repeated_keys(packed: DataFrame, columns: dict[str, str], kind: str = "u8") -> DataFrame:
     """All rows of ``key_rows`` whose key occurs more than once. ``columns`` gives their names and numpy types."""
     def repeated(table: pa.Table) -> pa.Table:
         def joined(name: str, kind: str) -> np.ndarray:
             return np.frombuffer(b"".join(table[name].to_pylist()), kind)
-        key, twice = joined("key", "u8"), joined("twice", "?")
+        key, twice = joined("key", kind), joined("twice", "?")
         order = np.argsort(key, kind="stable")
         same = np.concatenate([[False], key[order][1:] == key[order][:-1], [False]])
         keep = np.zeros(len(key), bool)
         keep[order] = same[:-1] | same[1:]
         keep |= twice
-        out = {"key": pa.array(key[keep].view("i8"))}
+        out = {"key": pa.array(key[keep].astype("u8").view("i8"))}
         return pa.table(out | {n: pa.array(joined(f"c{i}", k)[keep]) for i, (n, k) in enumerate(columns.items())})
 
     sql = {"i8": "long", "i4": "int"}

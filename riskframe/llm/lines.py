@@ -54,41 +54,51 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.col(key).cast("long").alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
 
 
+def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
+    """``doc``, ``line``, the tokens of all lines and their number per line, for slices of (doc, line, value)."""
+    for batch in batches:
+        for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
+            tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
+            yield batch.column(0).slice(row, len(n)), batch.column(1).slice(row, len(n)), tokens, n
+
+
 def _packed(tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray, doc: pa.Array, line: pa.Array,
-            parts: int) -> Iterator[pa.RecordBatch]:
+            parts: int, kind: str) -> Iterator[pa.RecordBatch]:
     columns = [np.repeat(c, counts) for c in (doc.to_numpy(), line.to_numpy(), sizes.astype(np.int32))]
-    yield from pa.Table.from_pylist(list(hashing.key_rows(tokens, columns, parts)), hashing.packed_arrow(3)).to_batches()
+    rows = list(hashing.key_rows(tokens, columns, parts, kind))
+    yield from pa.Table.from_pylist(rows, hashing.packed_arrow(3)).to_batches()
 
 
 def _offers(lines: DataFrame, parts: int) -> DataFrame:
-    """Offered tokens (``key``) that several lines offer, with the ``doc``, ``line`` and set size ``n`` of each."""
+    """The ``doc``, ``line`` and set size ``n`` of a line for each offered token that other lines seem to offer too."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
-                tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
-                place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
-                lead = tokens[place < np.repeat(_offered(n), n)]
-                yield from _packed(lead, _offered(n), n, *[batch.column(i).slice(row, len(n)) for i in (0, 1)], parts)
-    return hashing.repeated_keys(lines.select("doc", "line", "value").mapInArrow(made, hashing.packed_schema(3)), LINE)
+        for doc, line, tokens, n in _token_slices(batches):
+            place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
+            lead = tokens[place < np.repeat(_offered(n), n)]
+            yield from _packed(lead, _offered(n), n, doc, line, parts, "u4")
+    packed = lines.select("doc", "line", "value").mapInArrow(made, hashing.packed_schema(3))
+    return hashing.repeated_keys(packed, LINE, "u4")
+
+
+def _digests(lines: DataFrame) -> DataFrame:
+    """Two hashes ``h1`` and ``h2`` of the token set of every line with words."""
+    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for doc, line, tokens, n in _token_slices(batches):
+            ends = np.cumsum(n)
+            sums = [np.concatenate([[np.uint64(0)], np.cumsum(hashing.mixed(t))]) for t in (tokens, ~tokens)]
+            whole = [pa.array((s[ends] - s[ends - n]).view(np.int64)) for s in sums]
+            yield pa.RecordBatch.from_arrays([doc, line, *whole], names=["doc", "line", "h1", "h2"]).filter(pa.array(n > 0))
+    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, h1 long, h2 long")
 
 
 def _sets(lines: DataFrame) -> DataFrame:
-    """The ``tokens`` of every line with words, and two hashes ``h1`` and ``h2`` of the whole set."""
+    """The ``tokens`` of every line."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
-                tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
-                ends = np.concatenate([[0], np.cumsum(n)])
-                whole = []
-                for h in (hashing.mixed(tokens), hashing.mixed(~tokens)):
-                    sums = np.concatenate([[np.uint64(0)], np.cumsum(h)])
-                    whole.append(pa.array((sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)))
-                made = pa.RecordBatch.from_arrays(
-                    [*[batch.column(i).slice(row, len(n)) for i in (0, 1)],
-                     pa.ListArray.from_arrays(ends.astype(np.int32), tokens.view(np.int64)), *whole],
-                    names=["doc", "line", "tokens", "h1", "h2"])
-                yield made.filter(pa.array(n > 0))
-    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, tokens array<long>, h1 long, h2 long")
+        for doc, line, tokens, n in _token_slices(batches):
+            ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([doc, line, pa.ListArray.from_arrays(ends, tokens.view(np.int64))],
+                                             names=["doc", "line", "tokens"])
+    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, tokens array<long>")
 
 
 def _shared_tokens(sets: DataFrame) -> DataFrame:
@@ -98,27 +108,31 @@ def _shared_tokens(sets: DataFrame) -> DataFrame:
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = np.diff(batch.column(2).offsets.to_numpy())
-            yield from _packed(batch.column(2).flatten().to_numpy().view(np.uint64), n, n, batch.column(0), batch.column(1), parts)
+            yield from _packed(batch.column(2).flatten().to_numpy().view(np.uint64), n, n, batch.column(0), batch.column(1),
+                               parts, "u8")
     return hashing.repeated_keys(sets.select("doc", "line", "tokens").mapInArrow(made, hashing.packed_schema(3)), LINE)
 
 
-def _lookups(spark: SparkSession, sets: DataFrame) -> DataFrame:
+def _lookups(spark: SparkSession, sets: DataFrame, copies: DataFrame) -> DataFrame:
     """The tokens by which each line (``at``) finds all lines that it matches: the rarest ones that it shares.
 
     ``place`` is the token's place among the line's ``n`` tokens in order of rarity. ``first`` is the earliest line with the
-    token, and ``main`` the one with most copies.
+    token, and ``main`` the one with most ``copies``.
     """
     shared = stored(spark, _shared_tokens(sets), "line-shared")
-    enough = shared.groupBy("doc", "line").agg(F.count(F.lit(1)).alias("found"), F.first("n").alias("n")).where(
-        F.col("found") >= _least(F.col("n")))
-    rows = shared.drop("n").join(enough.join(sets.select("doc", "line", "copies"), ["doc", "line"]), ["doc", "line"]).withColumn(
-        "at", F.struct("doc", "line"))
-    known = rows.groupBy("key").agg(F.count(F.lit(1)).alias("df"), F.min("at").alias("first"), F.min_by(
-        "at", F.struct(-F.col("copies"), "at")).alias("main"))
-    rank = F.row_number().over(Window.partitionBy("at").orderBy("df", "key"))
-    return stored(spark, rows.join(known.where("df > 1"), "key").withColumn("rank", rank).withColumn(
-        "place", (F.col("n") - F.col("found") + F.col("rank") - 1).cast("int")).where(
-        F.col("place") <= F.col("n") - _least(F.col("n"))).select("key", "at", "n", "place", "first", "main"), "line-lookups")
+    # A repeated row of a document shares all n tokens with its copy, each found more than once.
+    enough = stored(spark, shared.groupBy("doc", "line").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("found")).withColumn(
+        "found", F.least("found", "n")).where(
+        F.col("found") >= _least(F.col("n"))).select(F.xxhash64("doc", "line").alias("id"), "doc", "line", "found"), "line-enough")
+    rows = possible_hits(shared.withColumn("id", F.xxhash64("doc", "line")), "id", enough, "id").drop("id")
+    ranked = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("df")), "key").withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy("doc", "line").orderBy("df", "key")))
+    place = (F.col("n") - F.col("found") + F.col("rank") - 1).cast("int")
+    rare = stored(spark, ranked.join(enough.drop("id"), ["doc", "line"]).withColumn("place", place).where(
+        F.col("place") <= F.col("n") - _least(F.col("n"))).join(copies, ["doc", "line"]).select(
+        "key", F.struct("doc", "line").alias("at"), "n", "place", "copies"), "line-rare")
+    known = rare.groupBy("key").agg(F.min("at").alias("first"), F.min_by("at", F.struct(-F.col("copies"), "at")).alias("main"))
+    return stored(spark, rare.drop("copies").join(known, "key"), "line-lookups")
 
 
 def _can_match(n: Column, m: Column, i: Column, j: Column) -> Column:
@@ -142,16 +156,15 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     offers = _offers(lines, hashing.parts_for(docs, text, BYTES_PER_TOKEN))
     few = stored(spark, offers.groupBy("doc", "line", "n").agg(F.count(F.lit(1)).alias("found")).where(
         F.col("found") >= _common(F.col("n"))).select(F.xxhash64("doc", "line").alias("id")), "line-few")
-    every = stored(spark, _sets(possible_hits(lines, "id", few, "id")), "line-sets")
+    whole = stored(spark, _digests(possible_hits(lines, "id", few, "id")), "line-digests")
 
-    # Lines with equal sets are compared with others as one.
-    equal = stored(spark, every.groupBy("h1", "h2").agg(
+    # Of lines with equal sets, the first one is compared with others.
+    equal = stored(spark, whole.groupBy("h1", "h2").agg(
         F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("copies")), "line-equal")
-    copies = every.select("h1", "h2", "doc", "line").join(equal.where("copies > 1"), ["h1", "h2"]).where(
-        F.struct("doc", "line") > F.col("at")).select("doc", "line")
-    sets = every.select("doc", "line", "tokens").join(equal.select("at.doc", "at.line", "copies"), ["doc", "line"]).dropDuplicates(
-        ["doc", "line"])
-    lookups = _lookups(spark, sets)
+    later = whole.join(equal.where("copies > 1"), ["h1", "h2"]).where(F.struct("doc", "line") > F.col("at")).select("doc", "line")
+    equal = equal.select("at.doc", "at.line", "copies", F.xxhash64("at.doc", "at.line").alias("id"))
+    sets = stored(spark, _sets(possible_hits(lines, "id", equal, "id")), "line-sets")
+    lookups = _lookups(spark, sets, equal.drop("id"))
 
     # Most lines match the one with most copies or the earliest one; only the others meet all earlier ones.
     near = lookups.select("at", F.explode(F.array("main", "first")).alias("earlier")).where("earlier < at").groupBy(
@@ -162,7 +175,7 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     all_earlier = lookups.select("key", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("j"))
     slow = other.join(all_earlier, "key").where((F.col("earlier") < F.col("at")) & _can_match(
         F.col("n"), F.col("m"), F.col("place"), F.col("j"))).select("earlier", "at").distinct()
-    return quick.union(_matches(slow, sets)).select("at.doc", "at.line").union(copies)
+    return quick.union(_matches(slow, sets)).select("at.doc", "at.line").union(later)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

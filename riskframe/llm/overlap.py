@@ -132,7 +132,7 @@ def set_sizes(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 
 def _offers(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Leading runs that several texts offer: ``key``, ``doc`` and the text's number of runs ``n``."""
+    """The ``doc`` and number of runs ``n`` of a text for each leading run that other texts seem to offer too."""
     parts = hashing.parts_for(docs, text, 20)
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,10 +143,10 @@ def _offers(docs: DataFrame, key: str, text: str) -> DataFrame:
                 counts = list(map(len, lead))
                 doc = np.repeat(batch.column(0).slice(row, len(sets)).to_numpy(), counts)
                 n = np.repeat(np.array([len(s) for s in sets], np.int32), counts)
-                rows = list(hashing.key_rows(np.concatenate(lead), [doc, n], parts))
+                rows = list(hashing.key_rows(np.concatenate(lead), [doc, n], parts, "u4"))
                 yield from pa.Table.from_pylist(rows, hashing.packed_arrow(2)).to_batches()
     packed = docs.select(F.col(key).cast("long"), text).mapInArrow(made, hashing.packed_schema(2))
-    return hashing.repeated_keys(packed, {"doc": "i8", "n": "i4"})
+    return hashing.repeated_keys(packed, {"doc": "i8", "n": "i4"}, "u4")
 
 
 def _common(n: Column) -> Column:

@@ -78,6 +78,8 @@ def test_lines_that_resemble_earlier_ones_go(spark, docs, texts, empty):
             seen.append(own)
         assert got[doc_id] == (None if text is None else "\n".join(kept))
     assert lines.drop_repeated_lines(spark, empty).count() == 0
+    twice = lines.drop_repeated_lines(spark, docs.union(docs)).collect()
+    assert len(twice) == 2 * len(texts) and all(r.text == got[r.doc_id] for r in twice)
 
 
 @pytest.mark.parametrize("block", [2000, 6])
