@@ -124,7 +124,8 @@ def _lookups(spark: SparkSession, sets: DataFrame, copies: DataFrame) -> DataFra
     enough = stored(spark, shared.groupBy("doc", "line").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("found")).withColumn(
         "found", F.least("found", "n")).where(
         F.col("found") >= _least(F.col("n"))).select(F.xxhash64("doc", "line").alias("id"), "doc", "line", "found"), "line-enough")
-    rows = possible_hits(shared.withColumn("id", F.xxhash64("doc", "line")), "id", enough, "id").drop("id")
+    rows = stored(spark, possible_hits(shared.withColumn("id", F.xxhash64("doc", "line")), "id", enough, "id").drop("id"),
+                  "line-rows")
     ranked = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("df")), "key").withColumn(
         "rank", F.dense_rank().over(Window.partitionBy("doc", "line").orderBy("df", "key")))
     place = (F.col("n") - F.col("found") + F.col("rank") - 1).cast("int")
