@@ -106,7 +106,7 @@ def spanning_links(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
 
 
 def text_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``doc``, its ``runs`` (sorted hashes) and two hashes ``h1``, ``h2`` of the whole set."""
+    """``doc``, its ``runs`` (sorted hashes) and two hashes ``h1``, ``h2`` of the whole set, for every text with words."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in hashing.text_slices(batch.column(1), SLICE_BYTES):
@@ -116,7 +116,8 @@ def text_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 whole = [[h(s).sum(dtype=np.uint64) for s in sets] for h in (hashing.mixed, lambda s: hashing.mixed(~s))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, len(sets)), pa.ListArray.from_arrays(ends, runs),
-                     *[pa.array(np.array(w, np.uint64).view(np.int64)) for w in whole]], names=["doc", "runs", "h1", "h2"])
+                     *[pa.array(np.array(w, np.uint64).view(np.int64)) for w in whole]],
+                    names=["doc", "runs", "h1", "h2"]).filter(pa.array(np.diff(ends) > 0))
     return docs.select(F.col(key).cast("long"), text).mapInArrow(made, "doc long, runs array<long>, h1 long, h2 long")
 
 

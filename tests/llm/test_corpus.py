@@ -82,9 +82,11 @@ def test_lines_that_resemble_earlier_ones_go(spark, docs, texts, empty):
     assert len(twice) == 2 * len(texts) and all(r.text == got[r.doc_id] for r in twice)
 
 
-@pytest.mark.parametrize("block", [2000, 6])
-def test_groups_of_near_copies(spark, docs, texts, empty, monkeypatch, block):
+@pytest.mark.parametrize("block, full_filter", [(2000, False), (6, False), (2000, True)])
+def test_groups_of_near_copies(spark, docs, texts, empty, monkeypatch, block, full_filter):
     monkeypatch.setattr(overlap, "BLOCK", block)
+    if full_filter:  # with very many keys, the filter passes every row
+        monkeypatch.setattr(overlap, "possible_hits", lambda rows, *_: rows)
     lower = lambda t: re.sub("[A-Z]", lambda m: m.group().lower(), t or "")
     sets = {d: runs(lower(t)) for d, t, *_ in texts}
     group = {d: d for d in sets}
