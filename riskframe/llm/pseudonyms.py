@@ -141,7 +141,7 @@ def _secret(value: str, key: bytes, inverse: bool) -> str:
     return permute_text(value, key, "secret", inverse)
 
 
-#: Kind, pattern and permutation. The first kind that fits at a place is tried; None leaves the value as it is.
+#: Kind, pattern and permutation, which gives None for a value that fails its check.
 KINDS: tuple[tuple[str, str, Callable[[str, bytes, bool], str | None]], ...] = (
     ("email", r"[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
     ("iban", r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", _iban),
@@ -153,10 +153,28 @@ KINDS: tuple[tuple[str, str, Callable[[str, bytes, bool], str | None]], ...] = (
     ("secret", r"(?<![A-Za-z0-9])(?=[A-Za-z]*\d)(?=\d*[A-Za-z])[A-Za-z0-9]{32,}(?![A-Za-z0-9])", _secret),
 )
 FINDER = re.compile("|".join(f"(?P<{name}>{pattern})" for name, pattern, _ in KINDS))
+PATTERNS = {name: re.compile(pattern) for name, pattern, _ in KINDS}
 RARE = re.compile("[0-9@]+")
 #: Every value has a digit or @ in nearly all its parts; wider gaps between such parts end a value.
 GAP = 6
+#: Groups of capitals, which can end an IBAN.
+CAPITALS = re.compile(r"(?: [A-Z]{1,4}(?!\w))*")
+#: No value reaches across these.
+CELL = re.compile(r"[^\n\r\t,;|]+")
+GROUP = re.compile(r"\w+|\W")
+#: Cards are written in groups of four digits, or of four, six and the rest.
+CARD_START = re.compile(r"\d{4}[ -]?\d{4}")
+MORE_DIGITS = re.compile(r"[ .-]?\d")
+#: A number that stands alone in the usual layout of a card.
+LONE_CARD = re.compile(r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?![ -]?\d)")
 PERMUTE = {name: permute for name, _, permute in KINDS}
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {country: int(group[:2]) for group in (
+    "15NO 16BE 18DKFIFKFOGLNLSD 19MKSI 20ATBAEEKZLTLUMNXK 21CHHRLILV 22BGBHCRDEGBGEIEMERSVA 23AEGIILIQOMSOTL "
+    "24ADCZESMDPKROSASESKTNVG 25LYPTST 26ISTR 27BIDJFRGRITMCMRSM 28ALAZBYCYDOGTHNHULBNIPLSV 29BREGPSQAUA "
+    "30JOKWMUYE 31MTSC 32LC 33RU").split() for country in re.findall("..", group[2:])}
+#: How often values are permuted again until the new text reads like the old one.
+TRIES = 100
 
 
 def _zones(text: str) -> Iterator[tuple[int, int]]:
@@ -175,25 +193,98 @@ def _zones(text: str) -> Iterator[tuple[int, int]]:
             start = left
         elif start < 0:
             start = left
-        end = right
+        end = CAPITALS.match(text, right).end()
     if end >= 0:
         yield start, end
 
 
+def _iban_end(text: str, start: int, end: int) -> int | None:
+    """Where an IBAN from ``start`` ends by the length that its country has, if a group ends there."""
+    places = [i for i in range(start, end) if text[i] != " "]
+    length = IBAN_LENGTHS.get(text[start:start + 2], len(places) + 1)
+    if length > len(places):
+        return None
+    at = places[length - 1] + 1
+    return at if at == len(text) or not text[at].isalnum() else None
+
+
+def _readings(text: str, start: int) -> Iterator[tuple[str, int]]:
+    """Kinds and ends of the values that may start here, the likeliest first."""
+    late = []
+    for kind, pattern in PATTERNS.items():
+        found = pattern.match(text, start)
+        if not found:
+            continue
+        end = found.end()
+        ends = [end]
+        if kind in ("iban", "card"):
+            ends += [i for i in range(end - 1, start, -1) if text[i] in " -" and pattern.fullmatch(text, start, i)]
+        if kind == "iban" and (own := _iban_end(text, start, end)):
+            ends.insert(0, own)
+        # Other groups than those of cards are rather phone numbers if more digits follow.
+        if kind == "card" and not CARD_START.match(text, start):
+            whole = not MORE_DIGITS.match(text, end)
+            late, ends = ends[whole:], ends[:whole]
+        yield from ((kind, i) for i in ends)
+    yield from (("card", i) for i in late)
+
+
+def _values(text: str) -> list[tuple[int, int, str]]:
+    """Start, end and kind of every valid value.
+
+    Where a check fails, shorter ends and other kinds are tried, then the search goes on after the first group. A
+    mistyped card number, IBAN or address is no phone number, though parts of it may look like one.
+    """
+    values, at, mistyped = [], 0, 0
+    while found := FINDER.search(text, at):
+        start = found.start()
+        for kind, end in _readings(text, start):
+            if kind == "phone" and start < mistyped:
+                continue
+            if PERMUTE[kind](text[start:end], b"", False) is not None:
+                values.append((start, end, kind))
+                at = end
+                break
+            if kind == "address":
+                mistyped = max(mistyped, end)
+            elif kind == "iban":
+                mistyped = max(mistyped, _iban_end(text, start, end) or 0)
+            elif kind == "card" and (lone := LONE_CARD.match(text, start)):
+                mistyped = max(mistyped, lone.end())
+        else:
+            at = GROUP.match(text, start).end()
+    return values
+
+
+def _frame(text: str, values: list[tuple[int, int, str]]) -> list[str]:
+    """The kinds of the values and the text around them."""
+    ends = [0, *[end for _, end, _ in values]]
+    return [x for done, (start, _, kind) in zip(ends, values) for x in (text[done:start], kind)] + [text[ends[-1]:]]
+
+
+def _replace(text: str, key: bytes, inverse: bool, counts: dict[str, int]) -> str:
+    values = _values(text)
+    if not values:
+        return text
+    for _, _, kind in values:
+        counts[kind] = counts.get(kind, 0) + 1
+    frame = _frame(text, values)
+    new = [text[start:end] for start, end, _ in values]
+    for _ in range(TRIES):
+        # New digits can pass a check together with their neighbours; the way back needs the same values to be found.
+        new = [PERMUTE[kind](value, key, inverse) or value for value, (_, _, kind) in zip(new, values)]
+        out = "".join(x for pair in zip(frame[::2], [*new, ""]) for x in pair)
+        if _frame(out, _values(out)) == frame:
+            break
+    return out
+
+
 def pseudonymise(text: str, key: bytes, inverse: bool = False) -> tuple[str, dict[str, int]]:
     """The text with every valid value replaced, and how many values of each kind were."""
     counts: dict[str, int] = {}
-
-    def replaced(found: re.Match) -> str:
-        kind = str(found.lastgroup)
-        new = PERMUTE[kind](found.group(), key, inverse)
-        if new is None:
-            return found.group()
-        counts[kind] = counts.get(kind, 0) + 1
-        return new
     parts, done = [], 0
     for start, end in _zones(text):
-        parts += [text[done:start], FINDER.sub(replaced, text[start:end])]
+        parts += [text[done:start], CELL.sub(lambda cell: _replace(cell.group(), key, inverse, counts), text[start:end])]
         done = end
     return "".join([*parts, text[done:]]), counts
 
@@ -202,7 +293,9 @@ def pseudonymise_texts(docs: DataFrame, key: bytes, text: str = "text", inverse:
     """Replace personal data in each whole text; ``n_replaced`` counts the values by kind.
 
     Other columns stay as they are. A null text stays null with no counts; repeated values get the same
-    pseudonym in every row. With ``inverse`` and the same key the original values come back.
+    pseudonym in every row, except next to digits with which it would read as another value: there it is permuted
+    again. With ``inverse`` and the same key the original values come back; only in long rows of numbers side by
+    side may no reading stay the same within ``TRIES``, and then some of that row don't.
     """
     counted = T.MapType(T.StringType(), T.IntegerType())
     schema = T.StructType([f for f in docs.schema if f.name != "n_replaced"]).add("n_replaced", counted)

@@ -145,6 +145,21 @@ def test_pseudonyms_keep_formats_and_come_back(spark):
     assert [r.text for r in pseudonyms.pseudonymise_texts(new, b"key", inverse=True).orderBy("doc_id").collect()][:2] == [text] * 2
 
 
+@pytest.mark.parametrize("text, values", [
+    ("4111 1111 1111 1111 12/26", ["4111 1111 1111 1111"]), ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
+    ("ES91 2100 0418 4502 0005 1332 15", ["ES91 2100 0418 4502 0005 1332"]),
+    ("555 123 4567 555 987 6543", ["555 123 4567", "555 987 6543"]),
+    ("to MU17 BOMM 0101 1010 3030 0200 000M UR now", ["MU17 BOMM 0101 1010 3030 0200 000M UR"]),
+    ("no. 1234 4111 1111 1111 1111", ["4111 1111 1111 1111"]),
+    ("4111 1111 1111 1112", []), ("DE88 3704 0044 0532 0130 00", []), ("999.100.200.100", [])])
+def test_values_next_to_other_digits(text, values):
+    # Values made up for the test.
+    for key in (b"%d" % i for i in range(40)):
+        new, counts = pseudonyms.pseudonymise(text, key)
+        assert sum(counts.values()) == len(values) and not any(v in new for v in values)
+        assert pseudonyms.pseudonymise(new, key, inverse=True) == (text, counts)
+
+
 def test_mix_meets_weights_and_shares_shortages(spark, docs, empty):
     rows = [(i, "w " * 10, *s) for i, s in enumerate([("en", "a")] * 60 + [("en", "b")] * 5 + [("de", "a")] * 10)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
