@@ -11,8 +11,6 @@ from riskframe.llm.jobs import documents
 
 #: Target shares of the languages; sources of one language weigh the same.
 LANGUAGE_WEIGHTS = {("en",): 0.60, ("de",): 0.15, ("fr",): 0.15, ("es",): 0.10}
-#: Tokens of the mix, as a share of what the stages before it keep.
-MIX_SHARE = 0.8
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,9 +31,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A part of the corpus in which languages and sources have their target weights; no document is repeated."""
+    """The largest part of the corpus in which languages have their target weights; no document is repeated.
+
+    A language that has to give up documents does so from its largest sources.
+    """
     size = F.size(words(F.col("text")))
-    total = (docs.agg(F.sum(size)).first()[0] or 0) * MIX_SHARE
+    total = mixing.full_total(spark, docs, "lang", LANGUAGE_WEIGHTS, size)
     return mixing.mix(spark, docs, ["lang", "source"], LANGUAGE_WEIGHTS, size, total, epochs=1).select(docs.columns)
 
 

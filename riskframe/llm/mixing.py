@@ -49,6 +49,21 @@ def budgets(supply: DataFrame, levels: list[str], weights: dict[tuple[str, ...],
     return parents
 
 
+def full_total(spark: SparkSession, docs: DataFrame, level: str, weights: dict[tuple[str, ...], float], tokens: Column) -> float:
+    """The largest mix without repeats in which every listed node of the top ``level`` has its weight.
+
+    The listed node with the least supply for its weight is taken whole and sets the size of the others; a node that the
+    table doesn't list only gives up what exceeds its weight of 1. Nodes without any supply don't count.
+    """
+    nodes = docs.groupBy(level).agg(F.sum(tokens.cast("long")).cast("double").alias("size")).withColumn(
+        "weight", _node_weight([level], weights)).where("size > 0 and weight > 0")
+    nodes = stored(spark, nodes, "mix-supply")
+    listed = [k[0] for k in weights if len(k) == 1]
+    share = nodes.where(F.col(level).isin(listed)).agg(F.min(F.col("size") / F.col("weight"))).first()[0]
+    given = F.col("size") if share is None else F.least("size", F.col("weight") * share)
+    return nodes.agg(F.sum(given)).first()[0] or 0.0
+
+
 def mix(spark: SparkSession, docs: DataFrame, levels: list[str], weights: dict[tuple[str, ...], float], tokens: Column,
         total: float | None = None, epochs: int = 4, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """The documents of the mix, one row per document and epoch in which it is taken.

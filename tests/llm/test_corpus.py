@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskframe.llm import (bpe, hashing, lines, mixing, neighbours, overlap, pseudonyms, quality, repeats, shards, urls)
 from riskframe.llm.columns import words
 from riskframe.llm.graph import components
@@ -171,6 +172,17 @@ def test_mix_meets_weights_and_shares_shortages(spark, docs, empty):
     assert mixing.mix(spark, empty, ["lang"], {}, F.lit(1)).count() == 0
 
 
+@pytest.mark.parametrize("supply, kept", [
+    ({"en": 60, "de": 15, "fr": 15, "es": 10}, {"en": 60, "de": 15, "fr": 15, "es": 10}),
+    ({"en": 90, "de": 15, "fr": 15, "es": 10, None: 3}, {"en": 60, "de": 15, "fr": 15, "es": 10, None: 3}),
+    ({None: 3}, {None: 3}), ({}, {})])
+def test_documents_leave_the_mix_only_for_a_weight(spark, supply, kept):
+    rows = [(lang, i % 2) for lang, n in supply.items() for i in range(n)]
+    table = spark.createDataFrame([(i, "w " * 10, lang, f"s{s}") for i, (lang, s) in enumerate(rows)],
+                                  "doc_id long, text string, lang string, source string")
+    assert Counter(r.lang for r in corpus_pipeline.source_mix(spark, table, "").collect()) == kept
+
+
 def test_urls_are_judged_by_rule_and_list(spark):
     pages = spark.createDataFrame([
         (1, "https://www.example.org/es/1"), (2, "http://a.example.org/en/12?x"), (3, "http://EXAMPLE.org/en/2"),
