@@ -101,6 +101,14 @@ def test_groups_of_near_copies(spark, docs, texts, empty, monkeypatch, block, fu
     assert overlap.link_texts(spark, empty).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    copied, alone, unnamed = ("".join(f"{w}{i} " for i in range(30)) for w in "abc")
+    rows = [(5, copied), (5, copied), (7, copied), (None, copied), (8, alone), (8, alone), (None, unnamed), (None, unnamed)]
+    left = corpus_pipeline.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(r.text for r in left) == [copied, alone, unnamed]
+    assert {r.doc_id for r in left if r.text != unnamed} == {5, 8} and all(r.doc_id is not None for r in left)
+
+
 @pytest.mark.parametrize("common", [10_000, 1])
 def test_long_repeated_strings_go(spark, docs, texts, empty, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON", common)
