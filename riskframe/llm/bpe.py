@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 16
+#: Well below the length of usual documents, so that these are split too.
+LEAF_CHARS = 256
 WINDOW_CHARS = 64
 
 

@@ -136,7 +136,7 @@ def test_tree_encoding_equals_encoding_at_once(docs, texts):
         assert ids == whole.encoding.encode_ordinary(text) and tree.decode(ids) == text.encode()
     for r in bpe.encode_texts(docs, bpe.default_ranks_path(), with_ids=True).collect():
         text = texts[r.doc_id][1] or ""
-        assert r.ids == whole.encode(text) and r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert r.ids == whole.encoding.encode_ordinary(text) and r.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
 def test_pseudonyms_keep_formats_and_come_back(spark):
@@ -154,6 +154,14 @@ def test_pseudonyms_keep_formats_and_come_back(spark):
     assert [r.text for r in pseudonyms.pseudonymise_texts(new, b"key", inverse=True).orderBy("doc_id").collect()][:2] == [text] * 2
 
 
+def test_usual_texts_are_encoded_in_parts(monkeypatch):
+    codec, joins = bpe.TreeCodec(bpe.load_ranks(bpe.default_ranks_path())), []
+    join = codec.join
+    monkeypatch.setattr(codec, "join", lambda *parts: joins.append(1) or join(*parts))
+    text = "some words of a text " * 50
+    assert codec.encode(text) == codec.encoding.encode_ordinary(text) and joins
+
+
 @pytest.mark.parametrize("text, values", [
     ("4111 1111 1111 1111 12/26", ["4111 1111 1111 1111"]), ("4111 1111 1111 1111 123", ["4111 1111 1111 1111"]),
     ("ES91 2100 0418 4502 0005 1332 15", ["ES91 2100 0418 4502 0005 1332"]),
