@@ -7,7 +7,8 @@ import secrets
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, lines, neighbours, overlap, pseudonyms, quality, repeats, shards
+from riskframe.llm import (bpe, centroids, divergence, lines, neighbours, overlap, pseudonyms, quality, repeats, shards,
+                           signatures)
 from riskframe.sources.tables import read_parquet, table_path
 
 
@@ -59,3 +60,20 @@ def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur more than once."""
     return repeats.drop_repeats(spark, documents(spark, data_dir))
+
+
+def keep_one_of_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when each group of near copies keeps one."""
+    return signatures.link_by_signatures(spark, documents(spark, data_dir))
+
+
+def audit_document_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the sources of each language differ in their use of words."""
+    return divergence.audit_sources(spark, documents(spark, data_dir))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sixteen clusters of all embeddings, with a digest of each vector's centroid."""
+    found = centroids.cluster_vectors(spark, read_parquet(spark, table_path(data_dir, "embeddings")))
+    digest = F.sha2(F.array_join(F.transform("centroid", lambda x: x.cast("string")), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
