@@ -1,8 +1,8 @@
 """Audit of how far the sources of each language differ in their use of words.
 
-Terms are counted where the texts are. Within a slice of texts, terms are put into buckets by length: up to 16 bytes
-are packed into one or two 64-bit words, which a radix sort brings together; longer ones are sorted as bytes. Runs of
-equal terms then give the counts. Later steps only see one row for each term of a source.
+Terms are counted in buckets by length: up to 8 bytes are packed into one 64-bit word and up to 16 bytes into two, which
+a radix sort brings together; longer ones are sorted as bytes. Runs of equal terms then give the counts. Each slice of
+texts sends its counts on as a few packed rows; those of equal terms meet in one task, which keeps the common terms only.
 """
 
 from __future__ import annotations
@@ -20,103 +20,201 @@ from riskframe.llm.columns import stored
 
 #: Bytes of terms: letters and everything beyond ASCII.
 TERM = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)])
+#: Bits of a 64-bit word that its first bytes fill.
+FILLED = np.array([(1 << 8 * i) - 1 for i in range(9)], np.uint64)
 SLICE_BYTES = 1 << 23
-PACKED = 16
+#: Counts of so many slices are merged at once.
+MERGED_SLICES = 4096
+#: Text bytes for each different term of a slice, roughly.
+BYTES_PER_TERM = 20
 #: Terms times sources that one task compares at once.
 BLOCK_CELLS = 1 << 20
-SHARE = 1_000_000_000
 
+PACKED = "lang string, part int, slice long, sources array<string>, words int, terms binary, source binary, n binary, texts binary"
 
-def _words(data: np.ndarray, start: np.ndarray, length: int) -> list[np.ndarray]:
-    """Terms of one length as one or two 64-bit words."""
-    at_any_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
-    words = [at_any_byte[start + 8 * i] for i in range(-(-length // 8))]
-    if length % 8:
-        words[-1] &= np.uint64((1 << 8 * (length % 8)) - 1)
-    return words
-
-
-def _radix_order(words: list[np.ndarray], length: int) -> np.ndarray:
-    """A stable order by the words: one pass for each two bytes, as numpy sorts 16-bit numbers by radix."""
-    order = np.arange(len(words[0]))
-    for i in range(-(-length // 2)):
-        digit = (words[i // 4] >> np.uint64(16 * (i % 4))).astype(np.uint16)
-        order = order[np.argsort(digit[order], kind="stable")]
+
+def radix_order(words: list[np.ndarray], order: np.ndarray) -> np.ndarray:
+    """``order``, stably sorted by the words: one pass for each two bytes, as numpy sorts 16-bit numbers by radix."""
+    for word in words:
+        for shift in range(0, 64, 16):
+            digit = (word >> np.uint64(shift)).astype(np.uint16)
+            if digit.any():
+                order = order[np.argsort(digit[order], kind="stable")]
     return order
 
 
-def count_terms(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> Iterator[tuple]:
-    """Batches of (terms, groups, occurrences, texts with the term) for texts that each belong to a group."""
-    data = np.append(hashing.LOWER[data], np.zeros(PACKED, np.uint8))
+class Terms:
+    """Terms of one bucket: ``words`` is 1 or 2 for packed ones and 0 for long ones, which are a list of bytes."""
+
+    def __init__(self, words: int, values: list):
+        self.words, self.values = words, values
+
+    @classmethod
+    def unpack(cls, words: int, data: bytes) -> Terms:
+        return cls(words, list(np.frombuffer(data, np.uint64).reshape(-1, words).T) if words else data.split(b" "))
+
+    def pack(self) -> bytes:
+        return np.column_stack(self.values).tobytes() if self.words else b" ".join(self.values)
+
+    def order(self, first: np.ndarray) -> np.ndarray:
+        """The order ``first``, stably sorted by term."""
+        return radix_order(self.values, first) if self.words else np.array(sorted(first, key=self.values.__getitem__), np.int64)
+
+    def take(self, at: np.ndarray) -> Terms:
+        return Terms(self.words, [w[at] for w in self.values] if self.words else [self.values[i] for i in at])
+
+    def changes(self) -> np.ndarray:
+        """Whether each term differs from the one before."""
+        if self.words:
+            return np.any([np.append(True, w[1:] != w[:-1]) for w in self.values], axis=0)
+        return np.array([True, *[a != b for a, b in zip(self.values[:-1], self.values[1:])]])
+
+    def hashes(self) -> np.ndarray:
+        if self.words:
+            return hashing.mixed(sum(hashing.mixed(w + np.uint64(i)) for i, w in enumerate(self.values)))
+        sizes = np.array([len(v) for v in self.values])
+        ends = np.cumsum(sizes)
+        return hashing.RangeHash(np.frombuffer(b"".join(self.values), np.uint8))(ends - sizes, ends)
+
+    def texts(self) -> list[bytes]:
+        return np.column_stack(self.values).view(f"S{8 * self.words}").ravel().tolist() if self.words else self.values
+
+
+def slice_terms(data: np.ndarray, offsets: np.ndarray, group: np.ndarray) -> Iterator[tuple]:
+    """For each bucket: its different (term, group) pairs, and how often and in how many texts each occurs.
+
+    ``group`` holds a small number for each text.
+    """
+    data = np.append(hashing.LOWER[data], np.zeros(16, np.uint8))
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
-    term = np.concatenate([[False], TERM[data], [False]])
-    start = np.flatnonzero(term[1:-1] & (~term[:-2] | edge[:-1]))
-    length = np.flatnonzero(term[1:-1] & (~term[2:] | edge[1:])) + 1 - start
-    text = np.searchsorted(offsets, start, "right") - 1
+    inside = np.concatenate([[False], TERM[data], [False]])
+    start = np.flatnonzero(inside[1:-1] & (~inside[:-2] | edge[:-1]))
+    length = np.flatnonzero(inside[1:-1] & (~inside[2:] | edge[1:])) + 1 - start
+    text = np.repeat(np.arange(len(group)), np.diff(np.searchsorted(start, offsets)))
     by_group = np.argsort(group[text], kind="stable")
     start, length, text = start[by_group], length[by_group], text[by_group]
-    blob = data.tobytes()
-    bucket = np.where(length <= PACKED, length, PACKED + np.ceil(np.log2(np.maximum(length, 1))).astype(int))
-    for b in np.unique(bucket):
-        own = np.flatnonzero(bucket == b)
-        if b <= PACKED:
-            words = _words(data, start[own], int(b))
-            order = _radix_order(words, int(b))
-            new = np.any([np.diff(w[order]) != 0 for w in words], axis=0)
+    at_any_byte = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    for words, own in ((1, length <= 8), (2, (length > 8) & (length <= 16)), (0, length > 16)):
+        own = np.flatnonzero(own)
+        if not len(own):
+            continue
+        a, size = start[own], length[own]
+        if words:
+            terms = Terms(words, [at_any_byte[a + 8 * i] & FILLED[np.minimum(size - 8 * i, 8)] for i in range(words)])
         else:
-            terms = [blob[a:a + n] for a, n in zip(start[own], length[own])]
-            order = np.array(sorted(range(len(terms)), key=terms.__getitem__))
-            new = np.array([terms[i] != terms[j] for i, j in zip(order[:-1], order[1:])], bool)
-        own = own[order]
-        new = np.append(True, new | (np.diff(group[text[own]]) != 0))
+            terms = Terms(0, [data[i:i + n].tobytes() for i, n in zip(a, size)])
+        order = terms.order(np.arange(len(own)))
+        terms, doc = terms.take(order), text[own[order]]
+        new = terms.changes() | np.append(True, group[doc[1:]] != group[doc[:-1]])
         runs = np.flatnonzero(new)
-        texts = np.add.reduceat(new | (np.diff(text[own], prepend=-1) != 0), runs, dtype=np.int64)
-        head = own[runs]
-        yield ([blob[a:a + n] for a, n in zip(start[head], length[head])], group[text[head]],
-               np.diff(np.append(runs, len(own))), texts)
-
+        texts = np.add.reduceat(new | np.append(True, doc[1:] != doc[:-1]), runs, dtype=np.int64)
+        yield terms.take(runs), group[doc[runs]], np.diff(np.append(runs, len(own))), texts
 
-def _counted(docs: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its occurrences ``n`` and ``texts`` that have it; each source also has a row with
-    an empty term."""
-    names = ["lang", "source", "term", "n", "texts"]
 
+def _packed_counts(docs: DataFrame, parts: int) -> DataFrame:
+    """The counts of each slice of texts as one row for each language, part of all terms and bucket."""
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = [pc.dictionary_encode(batch.column(i)) for i in range(2)]
-            keys, group = np.unique(np.column_stack([c.indices.to_numpy() for c in codes]), axis=0, return_inverse=True)
-            labels = [c.dictionary.take(pa.array(keys[:, i])) for i, c in enumerate(codes)]
-            none = pa.array(np.zeros(len(keys), np.int64))
-            yield pa.RecordBatch.from_arrays([*labels, pa.array([""] * len(keys)), none, none], names)
+            langs, sources = (c.dictionary.to_pylist() for c in codes)
+            lang, source = (c.indices.to_numpy().astype(np.int64) for c in codes)
+            keys, group = np.unique(lang * len(sources) + source, return_inverse=True)
+            group = group.astype(np.min_scalar_type(len(keys)))
             for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
-                for terms, groups, n, texts in count_terms(data, offsets, group.ravel()[row:row + len(offsets) - 1]):
-                    at = pa.array(groups)
-                    yield pa.RecordBatch.from_arrays([*[x.take(at) for x in labels], pa.array(terms, pa.binary()).cast(pa.string()),
-                                                      pa.array(n), pa.array(texts)], names)
-    return docs.mapInArrow(made, "lang string, source string, term string, n long, texts long").groupBy(
-        "lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
+                out = []
+                for terms, at, n, texts in slice_terms(data, offsets, group[row:row + len(offsets) - 1]):
+                    h = terms.hashes()
+                    lang_of, source_of = np.divmod(keys[at], len(sources))
+                    part = ((h >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+                    place = lang_of * parts + part
+                    order = np.argsort(place, kind="stable")
+                    cuts = np.flatnonzero(np.append(True, np.diff(place[order]) != 0)).tolist()
+                    for a, b in zip(cuts, [*cuts[1:], len(order)]):
+                        own = order[a:b]
+                        out.append({"lang": langs[lang_of[own[0]]], "part": int(part[own[0]]), "slice": int(h[0] >> np.uint64(1)),
+                                    "sources": sources, "words": terms.words, "terms": terms.take(own).pack(),
+                                    "source": source_of[own].astype("i4").tobytes(), "n": n[own].tobytes(), "texts": texts[own].tobytes()})
+                if out:
+                    yield from pa.Table.from_pylist(out, PACKED_ARROW).to_batches()
+    return docs.mapInArrow(made, PACKED)
+
+
+PACKED_ARROW = pa.schema([("lang", pa.string()), ("part", pa.int32()), ("slice", pa.int64()), ("sources", pa.list_(pa.string())),
+                          ("words", pa.int32()), *[(c, pa.binary()) for c in ("terms", "source", "n", "texts")]])
+
+
+def _merged(rows: pa.Table) -> Iterator[tuple]:
+    """Counts of equal terms and sources added up: for each bucket its terms, sources, occurrences and texts, by term."""
+    names = pa.array(sorted({s for row in rows["sources"].to_pylist() for s in row}), pa.string())
+    for words in pc.unique(rows["words"]).to_pylist():
+        own = rows.filter(pc.equal(rows["words"], words)).to_pylist()
+        codes = [pc.index_in(pa.array(r["sources"], pa.string()), names).to_numpy()[np.frombuffer(r["source"], "i4")] for r in own]
+        source = np.concatenate(codes)
+        n, texts = (np.concatenate([np.frombuffer(r[c], np.int64) for r in own]) for c in ("n", "texts"))
+        terms = Terms.unpack(words, (b"" if words else b" ").join(r["terms"] for r in own))
+        order = terms.order(np.argsort(source.astype(np.min_scalar_type(len(names))), kind="stable"))
+        terms, source = terms.take(order), source[order]
+        runs = np.flatnonzero(terms.changes() | np.append(True, source[1:] != source[:-1]))
+        yield names, terms.take(runs), source[runs], np.add.reduceat(n[order], runs), np.add.reduceat(texts[order], runs)
+
+
+def _repacked(rows: pa.Table) -> pa.Table:
+    same = {c: rows[c][0].as_py() for c in ("lang", "part", "slice")}
+    return pa.Table.from_pylist([same | {
+        "sources": names.to_pylist(), "words": terms.words, "terms": terms.pack(), "source": source.astype("i4").tobytes(),
+        "n": n.tobytes(), "texts": texts.tobytes()} for names, terms, source, n, texts in _merged(rows)], PACKED_ARROW)
+
+
+def common_terms(docs: DataFrame, min_texts: int) -> DataFrame:
+    """``lang``, ``source``, ``term``, its occurrences ``n`` there and ``all_n`` in the language, for every term found in at
+    least ``min_texts`` texts of the language. ``docs`` has ``lang``, ``source`` and ``text``."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    packed = _packed_counts(docs, int(size / BYTES_PER_TERM / hashing.PART_KEYS) + 1)
+    merges = int(size / SLICE_BYTES / MERGED_SLICES)
+    while merges:
+        packed = packed.withColumn("slice", F.pmod("slice", F.lit(merges))).groupBy("lang", "part", "slice").applyInArrow(
+            _repacked, PACKED)
+        merges //= MERGED_SLICES
+
+    def kept(rows: pa.Table) -> pa.Table:
+        out = []
+        for names, terms, source, n, texts in _merged(rows):
+            runs = np.flatnonzero(terms.changes())
+            sizes = np.diff(np.append(runs, len(n)))
+            common = np.repeat(np.add.reduceat(texts, runs) >= min_texts, sizes)
+            total = np.repeat(np.add.reduceat(n, runs), sizes)
+            found = terms.take(np.flatnonzero(common)).texts()
+            out.append(pa.table({"lang": pa.array([rows["lang"][0].as_py()] * len(found), pa.string()),
+                                 "source": names.take(pa.array(source[common])), "term": pa.array(found, pa.binary()).cast(pa.string()),
+                                 "n": n[common], "all_n": total[common]}))
+        return pa.concat_tables(out)
+    return packed.groupBy("lang", "part").applyInArrow(kept, "lang string, source string, term string, n long, all_n long")
 
 
 def _share(n: Column, total: Column, terms: Column) -> Column:
-    """Smoothed share of a term in a total, as a whole number of billionths; exact for any count."""
-    exact = "decimal(20,0)"
-    return 1 + F.call_function("div", F.lit(SHARE).cast("decimal(10,0)") * (n + 2).cast(exact), (total + 2 * terms).cast(exact))
+    """Smoothed share of a term in a total, as a whole number of billionths.
+
+    It is divided out three digits at a time, which is exact and stays within 64 bits for totals up to 10^15.
+    """
+    whole, rest, out = total + 2 * terms, n + 2, F.lit(1).cast("long")
+    for unit in (1_000_000, 1_000, 1):
+        out = out + F.call_function("div", rest * 1_000, whole) * unit
+        rest = rest * 1_000 % whole
+    return out
 
 
 def _distance(p, q):
     return (p - q) * (p - q), p + q
 
 
-def _pairs(kept: DataFrame, sources: DataFrame) -> DataFrame:
+def _pairs(shares: DataFrame, sources: DataFrame) -> DataFrame:
     """``value`` for each two sources ``a`` and ``b`` of a language: their differences added up over all kept terms."""
     counted = sources.groupBy("lang").agg(F.count(F.lit(1)).alias("m"), F.max("terms").alias("v"))
     blocks = counted.select("lang", (F.floor(F.col("m") * F.col("v") / BLOCK_CELLS) + 1).cast("int").alias("blocks"))
-    sources = sources.join(blocks, "lang")
-    cells = kept.join(sources.select("lang", "source", "total", "terms", "blocks"), ["lang", "source"]).select(
-        "lang", F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int").alias("block"), "source", "term",
-        _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"))
-    columns = sources.select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source",
+    cells = shares.join(blocks, "lang").select(
+        "lang", F.pmod(F.xxhash64("term"), F.col("blocks")).cast("int").alias("block"), "source", "term", "p")
+    columns = sources.join(blocks, "lang").select("lang", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "source",
                              F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms"))).otherwise(0).alias("p"))
 
     def compared(cells: pa.Table, columns: pa.Table) -> pa.Table:
@@ -152,24 +250,21 @@ def audit_sources(spark: SparkSession, docs: DataFrame, text: str = "text", lang
     empty result. Other columns are ignored.
     """
     own = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(a) for c, a in ((lang, "lang"), (source, "source"), (text, "text"))])
-    counts = stored(spark, _counted(own), "term-counts")
-    terms = counts.where("term <> ''").groupBy("lang", "term").agg(
-        F.sum("n").alias("all_n"), F.sum("texts").alias("texts")).where(F.col("texts") >= min_texts).drop("texts")
-    kept = stored(spark, counts.where("term <> ''").drop("texts").join(terms, ["lang", "term"]), "kept-terms")
+    kept = stored(spark, common_terms(own, min_texts), "common-terms")
     langs = kept.groupBy("lang", "term").agg(F.first("all_n").alias("n")).groupBy("lang").agg(
         F.count(F.lit(1)).alias("terms"), F.sum("n").alias("all_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    sources = stored(spark, counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(
+    sources = stored(spark, own.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(
         langs, "lang", "left").na.fill(0, ["total", "terms", "all_total"]), "sources")
 
-    pairs = _pairs(kept, sources)
+    shares = stored(spark, kept.join(sources, ["lang", "source"]).select(
+        "lang", "source", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
+        _share(F.col("all_n"), F.col("all_total"), F.col("terms")).alias("q")), "term-shares")
+    pairs = _pairs(shares, sources)
     pairs = pairs.select("lang", F.col("a").alias("source"), F.col("b").alias("item"), "value").union(
         pairs.select("lang", "b", "a", "value"))
-    shares = kept.join(sources, ["lang", "source"]).select(
-        "lang", "source", F.col("term").alias("item"), _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"),
-        _share(F.col("all_n"), F.col("all_total"), F.col("terms")).alias("q")).where("p > q")
     apart, both = _distance(F.col("p"), F.col("q"))
-    preferred = shares.select("lang", "source", "item", F.call_function("div", apart, both).alias("value"))
+    preferred = shares.where("p > q").select("lang", "source", F.col("term").alias("item"), F.call_function("div", apart, both).alias("value"))
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     rank = F.row_number().over(order)

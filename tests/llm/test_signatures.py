@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from riskframe.llm import centroids, divergence, signatures
+from riskframe.llm import centroids, divergence, hashing, signatures
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, doc string, value long, cluster int"
 
@@ -106,6 +106,10 @@ def audit(rows: list[tuple]) -> set[tuple]:
 @pytest.mark.parametrize("cells", [1 << 20, 50])
 def test_source_divergence(spark, texts, cells, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_CELLS", cells)
+    if cells == 50:  # slices of a few texts, merged in several steps
+        monkeypatch.setattr(divergence, "SLICE_BYTES", 2_000)
+        monkeypatch.setattr(divergence, "MERGED_SLICES", 5)
+        monkeypatch.setattr(hashing, "PART_KEYS", 1_000)
     rows = texts + texts[:20]
     got = [tuple(r) for r in divergence.audit_sources(spark, spark.createDataFrame(rows, SCHEMA).repartition(3)).collect()]
     want = audit(rows)
