@@ -56,6 +56,20 @@ def feature_value(feats: Column, name: str) -> Column:
     return F.when(finite, x)
 
 
+def typed_record(feats: Column, fields: list) -> list[Column]:
+    """One column for each field of a table, in its type: text as sent, numbers as :func:`feature_value` reads them. A number
+    that a whole-number column can't hold is null."""
+    def one(field) -> Column:
+        if field.dataType.typeName() == "string":
+            value = F.try_variant_get(feats, f"$.{field.name}", "string")
+        else:
+            value = feature_value(feats, field.name)
+            if field.dataType.typeName() != "double":
+                value = F.when(value == F.floor(value), value).try_cast(field.dataType)
+        return value.alias(field.name)
+    return [one(f) for f in fields]
+
+
 def conform(df: DataFrame, features: list[str], keep: list[str], body: str = "body") -> DataFrame:
     """``keep`` plus one double column per model feature, in the model's order; unknown keys are ignored."""
     feats = features_variant(body)
