@@ -15,17 +15,17 @@ Attributions are path-dependent tree Shapley values (Lundberg, Erion and Lee, 20
 tests ``m`` distinct features, with ``z_j`` the product of cover ratios along the path for feature ``j`` and
 ``o_j`` whether the row follows the path at every node testing ``j``, the leaf's share of feature ``i`` is
 
-    v * (o_i - z_i) * sum_s  s! (m - 1 - s)! / m!  *  [x^s] prod_{j != i} (z_j + o_j x)
+    v * (o_i - z_i) * integral from 0 to 1 of prod_{j != i} (z_j (1 - t) + o_j t) dt
 
-and the attribution of ``i`` is the sum over leaves. The value depends on the row only through the ``m``
-bits ``o``, so each leaf gets a table of ``2^m`` entries per feature, computed once from the model. A row's
-attribution is then a sum of table lookups indexed by its bit pattern, vectorised over the batch.
+and the attribution of ``i`` is the sum over leaves. The product is a polynomial in ``t``, so Gauss-Legendre quadrature with
+half as many points as features is exact. A path may test any number of features.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -35,10 +35,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 MAX_MODEL_NODES = 2_000_000
-# Largest number of distinct features on one root-to-leaf path for which lookup tables are built.
-MAX_PATH_FEATURES = 12
-# Largest total size of the per-leaf attribution tables shipped with the tasks.
-MAX_TABLE_ENTRIES = 20_000_000
 
 
 @dataclass
@@ -160,23 +156,15 @@ class CompiledTrees:
         self.expected = model.expected_margin() if with_attributions else None
         self.leaf_terms = []
         if with_attributions:
-            total = 0
             for ti, t in enumerate(model.tree_ids):
                 for leaf, path in model.leaf_paths(t):
                     fixed = math.prod(r for n, _, r in path if n.feature is None)
                     feats = sorted({n.feature for n, _, _ in path if n.feature is not None})
                     if not feats or fixed == 0.0:
                         continue
-                    if len(feats) > MAX_PATH_FEATURES:
-                        raise ValueError(f"a path of tree {t} tests {len(feats)} features; "
-                                         f"at most {MAX_PATH_FEATURES} are supported")
                     z = [math.prod(r for n, _, r in path if n.feature == f) for f in feats]
                     bits = [[(n.node_id, left) for n, left, _ in path if n.feature == f] for f in feats]
-                    tables = np.array(leaf_shap_tables(_leaf_value(leaf) * fixed, z))
-                    total += tables.size
-                    self.leaf_terms.append((ti, [fidx[f] for f in feats], bits, tables))
-            if total > MAX_TABLE_ENTRIES:
-                raise ValueError(f"attribution tables would hold {total} entries; limit {MAX_TABLE_ENTRIES}")
+                    self.leaf_terms.append((ti, [fidx[f] for f in feats], bits, _leaf_value(leaf) * fixed, np.array(z)))
 
     def decisions(self, x: np.ndarray, ti: int) -> np.ndarray:
         """Boolean matrix rows x nodes: would the row go left at each inner node of tree ``ti``."""
@@ -213,18 +201,15 @@ class CompiledTrees:
         n = x.shape[0]
         phi = np.zeros((n, len(self.features)))
         cache: dict[int, np.ndarray] = {}
-        for ti, feats, bits, tables in self.leaf_terms:
+        for ti, feats, bits, value, z in self.leaf_terms:
             if ti not in cache:
                 cache = {ti: self.decisions(x, ti)}
             go = cache[ti]
-            pattern = np.zeros(n, dtype=np.int64)
+            follows = np.ones((len(feats), n), dtype=bool)
             for j, conds in enumerate(bits):
-                follow = np.ones(n, dtype=bool)
                 for nid, left in conds:
-                    follow &= go[:, nid] if left else ~go[:, nid]
-                pattern |= follow.astype(np.int64) << j
-            for j, fi in enumerate(feats):
-                phi[:, fi] += tables[j][pattern]
+                    follows[j] &= go[:, nid] if left else ~go[:, nid]
+            phi[:, feats] += leaf_shares(value, z, follows).T
         return phi
 
 
@@ -305,27 +290,24 @@ def _opt_int(v):
     return None if v is None else int(v)
 
 
-def leaf_shap_tables(value: float, z: list[float]) -> list[list[float]]:
-    """For one leaf: per path feature ``i`` and each bit pattern ``o`` (bit j = follows feature j), the
-    leaf's Shapley share of feature ``i``."""
-    m = len(z)
-    weights = [math.factorial(s) * math.factorial(m - 1 - s) / math.factorial(m) for s in range(m)]
-    tables = [[0.0] * (1 << m) for _ in range(m)]
-    for pattern in range(1 << m):
-        o = [(pattern >> j) & 1 for j in range(m)]
-        for i in range(m):
-            poly = [1.0]
-            for j in range(m):
-                if j == i:
-                    continue
-                nxt = [0.0] * (len(poly) + 1)
-                for s, c in enumerate(poly):
-                    nxt[s] += c * z[j]
-                    nxt[s + 1] += c * o[j]
-                poly = nxt
-            inner = sum(weights[s] * c for s, c in enumerate(poly))
-            tables[i][pattern] = value * (o[i] - z[i]) * inner
-    return tables
+@lru_cache
+def _quadrature(features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Points and weights on [0, 1] that integrate the product over all but one of the features exactly."""
+    points, weights = np.polynomial.legendre.leggauss(features // 2 + 1)
+    return (points + 1) / 2, weights / 2
+
+
+def leaf_shares(value: float, z: np.ndarray, follows: np.ndarray) -> np.ndarray:
+    """Shapley share of each path feature in one leaf's value, per row (features x rows).
+
+    ``z`` holds the cover ratios of the features, ``follows`` whether a row goes the leaf's way at each of them."""
+    points, weights = _quadrature(len(z))
+    absent = z[:, None] * (1 - points)
+    factors = np.where(follows[:, None, :], (absent + points)[:, :, None], absent[:, :, None])
+    others = np.ones_like(factors)
+    np.cumprod(factors[:-1], axis=0, out=others[1:])
+    others[:-1] *= np.cumprod(factors[:0:-1], axis=0)[::-1]
+    return value * (follows - z[:, None]) * np.einsum("q,jqn->jn", weights, others)
 
 
 def probability(margin: Column) -> Column:

@@ -170,6 +170,8 @@ def _check_tree(pdf: pd.DataFrame) -> pd.DataFrame:
                 best = max(best, d)
             else:
                 stack += [(int(r.left_child), d + 1), (int(r.right_child), d + 1)]
+        # Nodes that the walk never meets form a cycle of their own.
+        ok &= len(seen) == len(nodes)
         depth = best if ok else None
     return pd.DataFrame([{"model_version": version, "tree_id": tree, "nodes": len(pdf), "leaves": leaves,
                           "depth": depth, "valid": bool(ok)}])

@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from riskframe.operators.trees import TreeModel, attribute_rows, score_rows
+from riskframe.plans.serving import _check_tree
 
 # Two small trees over features a and b (a is tested twice on one path); covers add up.
 NODES = [
@@ -104,6 +105,30 @@ def test_attributions_match_brute_force_shapley(spark, model):
         assert got[i]["attr_a"] + got[i]["attr_b"] + compiled.expected == pytest.approx(margin)
 
 
+def test_a_path_of_thirty_features_is_explained(spark):
+    names = [f"f{i:02}" for i in range(30)]
+    nodes = [(1, 0, 2 * i, 2 * i + 2, 2 * i + 1, f, 0.0, True, 1.0, 2.0 ** (40 - i), None) for i, f in enumerate(names)]
+    nodes += [(1, 0, 2 * i + 1, None, None, None, None, None, None, 2.0 ** (39 - i), 0.0) for i in range(30)]
+    nodes.append((1, 0, 60, None, None, None, None, None, None, 2.0 ** 10, 5.0))
+    compiled = TreeModel.from_node_table(spark.createDataFrame(nodes, SCHEMA), 1).compile(with_attributions=True)
+    x = np.full((2, 30), -1.0)
+    x[1, 7] = 1.0
+    found = compiled.attributions(x)
+    # Every split halves the rows, so all features that a row agrees on share the leaf's value equally.
+    assert found[0] == pytest.approx(np.full(30, (5.0 - compiled.expected) / 30))
+    assert found.sum(1) + compiled.expected == pytest.approx(compiled.margins(x))
+    assert found[1, 7] < 0 < found[1, 8] == pytest.approx(found[1, 0])
+
+
+def test_a_detached_cycle_makes_a_tree_invalid():
+    nodes = [(1, 0, 0, None, None, None, None, None, None, 1.0, 0.5), (1, 0, 1, 2, 3, "a", 0.0, True, 1.0, 0.0, None),
+             (1, 0, 2, 1, 4, "a", 0.0, True, 1.0, 0.0, None)]
+    nodes += [(1, 0, i, None, None, None, None, None, None, 0.0, 0.1) for i in (3, 4)]
+    columns = [c.split()[0] for c in SCHEMA.split(", ")]
+    assert _check_tree(pd.DataFrame(nodes[:1], columns=columns).astype(object)).valid.all()
+    assert not _check_tree(pd.DataFrame(nodes, columns=columns).astype(object)).valid.any()
+
+
 def test_text_values_count_as_missing():
     from riskframe.operators.trees import feature_matrix
 
