@@ -18,7 +18,7 @@ THRESHOLD = 0.76
 #: Windows first reach 1.1 times the middle half of a line each way, where near and far vectors differ most, and
 #: grow by GROWTH until this share of all vectors, and FLOOR vectors, are verified.
 GROWTH = 1.05
-VERIFIED = 0.1
+VERIFIED = 0.25
 FLOOR = 200
 BLOCK_ROWS, BLOCK_QUERIES = 16_384, 4_096
 
