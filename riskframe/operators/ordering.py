@@ -20,10 +20,10 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import input_fingerprint
+from riskframe.session import input_fingerprint, write_once
 
 MAX_BUCKETS = 4096
 # Largest number of (primary, tiebreak) keys :func:`keys_at_ranks` brings to the driver per call.
@@ -108,6 +108,21 @@ def positions(df: DataFrame, primary: str, tiebreak: str, out: str = "position",
         "__p", "__t", "__s", "__before")
 
 
+def numbered(df: DataFrame, by: list[str], order: list[Column], out: str = "position") -> DataFrame:
+    """0-based position of every row within its ``by`` group, ordered by columns of any type; ties in no fixed order.
+
+    The rows are dealt by ranges of the whole order and written, which fixes the ranges. Each range is numbered on its own
+    and starts where the ones before it end, so a group of any size is spread over many tasks.
+    """
+    ranged = write_once(df.repartitionByRange(*by, *order).withColumn("__range", F.spark_partition_id()), "numbered")
+    before = Window.partitionBy(*by).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranged.groupBy(*by, "__range").agg(F.count(F.lit(1)).alias("__n")).select(
+        *by, "__range", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__start"))
+    inside = Window.partitionBy("__range", *by).orderBy(*order)
+    return ranged.withColumn(out, F.row_number().over(inside) - 1).join(starts, [*by, "__range"]).withColumn(
+        out, F.col("__start") + F.col(out)).select(*df.columns, out)
+
+
 def running_sum(df: DataFrame, order: list[str], value, out, by: list[str] | None = None,
                 inclusive: bool = True, splits: list[float] | None = None) -> DataFrame:
     """Running totals of ``value`` within each ``by`` group in ascending ``order``, exact and distributed.

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import match_flag
 from riskframe.operators.joins import attach_one_row, join_coverage, orphan_count
+from riskframe.operators.ordering import numbered
 from riskframe.operators.profile import (equal_width_bin, exact_quantiles, label_correlation as correlate,
                                          level_rates, null_counts, unpivot_struct)
+from riskframe.session import write_once
 from riskframe.sources.payments import merge_payment_tables, merged_distinct_payments
 from riskframe.sources.tables import ID_COL, LABEL_COL, TIME_COL, distinct_payments, identity_rows, read_table
 
@@ -76,7 +78,7 @@ def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFram
 
 def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary of the daily fraud rates, with the lowest and highest day (earliest wins a tie)."""
-    days = daily_rates(spark, data_dir)
+    days = write_once(daily_rates(spark, data_dir), "daily_rates")
     stats = describe(days, "fraud_rate")
     extremes = days.agg(
         F.min(F.struct("fraud_rate", "day_index")).getField("day_index").alias("lowest_day"),
@@ -88,7 +90,8 @@ def daily_rate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount summary overall ('all') and per class ('0', '1')."""
-    pay = distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt")
+    pay = write_once(distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt"),
+                     "amounts")
     both = pay.select(F.lit("all").alias("group"), "transaction_amt").unionByName(
         pay.select(F.col(LABEL_COL).cast("string").alias("group"), "transaction_amt"))
     return describe(both, "transaction_amt", ["group"]).select(
@@ -97,7 +100,8 @@ def amount_summary_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def amount_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upper quantiles (0.5 to 0.99) of the amount within each class."""
-    pay = distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt")
+    pay = write_once(distinct_payments(spark, data_dir, [LABEL_COL, "transaction_amt"]).select(LABEL_COL, "transaction_amt"),
+                     "amounts")
     return exact_quantiles(pay, "transaction_amt", UPPER_PROBS, [LABEL_COL]).select(LABEL_COL, "p", "quantile")
 
 
@@ -106,10 +110,9 @@ def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     purchaser domain, ranked within each column by rate, then rows, then level."""
     pay = distinct_payments(spark, data_dir, [LABEL_COL, *RATE_COLUMNS])
     rates = level_rates(pay, RATE_COLUMNS, LABEL_COL)
-    # One window partition per column over aggregated levels (one row per distinct level).
-    w = Window.partitionBy("column").orderBy(F.col("rate").desc(), F.col("rows").desc(), F.col("level").asc())
-    return rates.select("column", "level", "negatives", "positives", F.col("rate").alias("fraud_rate"),
-                        F.row_number().over(w).cast("long").alias("rank"))
+    ranked = numbered(rates, ["column"], [F.desc("rate"), F.desc("rows"), F.asc("level")])
+    return ranked.select("column", "level", "negatives", "positives", F.col("rate").alias("fraud_rate"),
+                         (F.col("position") + 1).alias("rank"))
 
 
 def fraud_rate_by_email_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,10 +200,10 @@ def top_correlated(spark: SparkSession, data_dir: str, k: int = 20) -> list[tupl
 
 
 def long_values(spark: SparkSession, data_dir: str, cols: list[str]) -> DataFrame:
-    """(column, is_fraud, value) for the non-null values of ``cols`` in the merged distinct payments."""
+    """(column, is_fraud, value) for the non-null values of ``cols`` in the merged distinct payments, written once."""
     merged = merged_distinct_payments(spark, data_dir)
     long = unpivot_struct(merged, [LABEL_COL], {c: F.col(c).cast("double") for c in cols})
-    return long.where(F.col("value").isNotNull())
+    return write_once(long.where(F.col("value").isNotNull()), "class_values")
 
 
 def class_histograms(spark: SparkSession, data_dir: str, bins: int = 50, k: int = 20) -> DataFrame:
