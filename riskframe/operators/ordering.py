@@ -23,7 +23,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskframe.session import input_fingerprint, write_once
+from riskframe.session import write_once
 
 MAX_BUCKETS = 4096
 # Largest number of (primary, tiebreak) keys :func:`keys_at_ranks` brings to the driver per call.
@@ -169,7 +169,7 @@ def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, spli
     return staged.withColumns(combined).drop("__b", *[f"__off{i}" for i in range(len(values))])
 
 
-_SELECTION_CACHE: dict = {}
+_FOUND_KEYS: dict = {}
 
 
 def keys_at_ranks(keys: DataFrame, primary: str, tiebreak: str, fractions: list[float],
@@ -187,15 +187,31 @@ def keys_at_ranks(keys: DataFrame, primary: str, tiebreak: str, fractions: list[
     3. when every band is proven small (at most ``BAND_LIMIT`` keys), only the band keys are fetched and the
        target is picked from them. Otherwise the distributed :func:`positions` rank is used.
 
-    Without ``rank_fn`` the result is kept for the session, keyed by the input fingerprint, so jobs that
-    split the same table reuse the two boundary keys.
+    Without ``rank_fn`` the keys are remembered for the session. A later call only counts the rows before each of them, in one
+    pass: that proves that they are still right, whatever has happened to the input.
     """
-    if rank_fn is None:
-        key = (input_fingerprint(keys), primary, tiebreak, tuple(fractions))
-        if key not in _SELECTION_CACHE:
-            _SELECTION_CACHE[key] = _select(keys, primary, tiebreak, fractions, None)
-        return _SELECTION_CACHE[key]
-    return _select(keys, primary, tiebreak, fractions, rank_fn)
+    if rank_fn is not None:
+        return _select(keys, primary, tiebreak, fractions, rank_fn)
+    asked = (keys.sparkSession.sparkContext.applicationId, keys.semanticHash(), primary, tiebreak, tuple(fractions))
+    if asked in _FOUND_KEYS:
+        n = _rows_if_right(keys, primary, tiebreak, fractions, _FOUND_KEYS[asked])
+        if n is not None:
+            return n, _FOUND_KEYS[asked]
+    n, _FOUND_KEYS[asked] = _select(keys, primary, tiebreak, fractions, None)
+    return n, _FOUND_KEYS[asked]
+
+
+def _rows_if_right(keys: DataFrame, primary: str, tiebreak: str, fractions: list[float], found: list) -> int | None:
+    """The number of rows if each found key has its rank among them, else None."""
+    p, t = F.col(primary), F.col(tiebreak)
+    counts = [F.count(F.lit(1))]
+    for key in found:
+        at, after = key or (None, None)
+        counts += [F.count_if((p < at) | ((p == at) & (t < after))), F.count_if((p == at) & (t == after))]
+    n, *rest = keys.agg(*[c.alias(f"c{i}") for i, c in enumerate(counts)]).first()
+    ranks = [math.floor(n * f) for f in fractions]
+    right = [before == rank and here == 1 if key else rank >= n for key, rank, before, here in zip(found, ranks, rest[::2], rest[1::2])]
+    return n if all(right) else None
 
 
 def _select(keys: DataFrame, primary: str, tiebreak: str, fractions: list[float], rank_fn) -> tuple[int, list]:

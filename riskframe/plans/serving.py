@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from riskframe.operators.metrics import positive_rate_table, ranking_metrics
 from riskframe.operators.ordering import positions
 from riskframe.operators.trees import TreeModel, attribute_rows, probability, score_rows
-from riskframe.session import input_fingerprint, scratch_path
+from riskframe.session import scratch_path
 from riskframe.sources.payments import payments_with_split
 from riskframe.sources.tables import ID_COL, LABEL_COL, ROLE_COLUMNS, TIME_COL, distinct_payments, read_table
 
@@ -33,17 +33,10 @@ def serving_model_version(spark: SparkSession, data_dir: str) -> tuple[int, floa
     return int(rows[0]["model_version"]), float(rows[0]["operating_threshold"])
 
 
-_MODELS: dict = {}
-
-
 def load_serving_model(spark: SparkSession, data_dir: str) -> TreeModel:
-    """The serving model's node table read once per session and input fingerprint."""
+    """The serving model's node table."""
     version, _ = serving_model_version(spark, data_dir)
-    nodes = read_table(spark, data_dir, "tree_nodes")
-    key = (input_fingerprint(nodes), version)
-    if key not in _MODELS:
-        _MODELS[key] = TreeModel.from_node_table(nodes, version)
-    return _MODELS[key]
+    return TreeModel.from_node_table(read_table(spark, data_dir, "tree_nodes"), version)
 
 
 def score_frame(df: DataFrame, model: TreeModel, keep: list[str], threshold: float = 0.5) -> DataFrame:

@@ -7,7 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -79,23 +78,3 @@ def write_once(df: DataFrame, name: str) -> DataFrame:
 def active_session() -> SparkSession:
     """The session of the calling thread, or the process's default session (worker threads have none)."""
     return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
-
-
-def input_fingerprint(df) -> tuple:
-    """Identity of a DataFrame's input: its plan's semantic hash and, over its input files, their count,
-    total length, latest modification time and a hash of (path, length, modification time).
-
-    Used to reuse small derived results (split boundary keys, compiled models) within one session; any
-    change to an input file changes the fingerprint. The file listing is read through Spark's binary-file
-    source without file contents and reduced to one row on the executors.
-    """
-    spark = df.sparkSession
-    files = sorted(df.inputFiles())
-    stamp: tuple = ()
-    if files:
-        listing = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime")
-        row = listing.agg(
-            F.count(F.lit(1)), F.sum("length"), F.max("modificationTime"),
-            F.sum((F.xxhash64("path", "length", "modificationTime") % F.lit(2**31)).cast("long"))).first()
-        stamp = tuple(row)
-    return (spark.sparkContext.applicationId, df.semanticHash(), tuple(files), stamp)

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.functions import columns as fx
-from riskframe.operators.encoders import (BackoffStatsEncoder, CountEncoder, EntityStatsEncoder, ShareEncoder,
-                                          load_model)
+from riskframe.operators.encoders import (BackoffStatsEncoder, CategoryEncoder, CountEncoder, EntityStatsEncoder,
+                                          HighNullFlagger, KeyStatsEncoder, ShareEncoder, load_model)
 from riskframe.operators.windows import time_since_previous, trailing_counts
 
 ROWS = [
@@ -149,3 +149,20 @@ def test_value_lookups_same_on_both_join_paths(spark, monkeypatch):
     assert by_row[(None, None)] == (1, 1, 0.0, 0.0)
     assert by_row[("z", 2.0)] == (1, 2, 0.0, 0.5)
     assert len(small) == 6
+
+
+ENCODERS = {
+    "share": ShareEncoder(inputCols=["p", "card"]), "count": CountEncoder(inputCols=["p", "addr"]),
+    "entity_stats": EntityStatsEncoder(keyCols=["card", "addr"], valueCol="amt", countCol="n", meanCol="m", stdCol="s"),
+    "backoff_stats": BackoffStatsEncoder(keyCols=["card"], valueCol="amt", meanCol="m", stdCol="s"),
+    "key_stats": KeyStatsEncoder(keyCols=["card"], valueCol="amt", countCol="n", meanCol="m", stdCol="s"),
+    "high_null": HighNullFlagger(inputCols=["addr", "p", "amt"], threshold=0.1), "category": CategoryEncoder(inputCols=["p"]),
+}
+
+
+@pytest.mark.parametrize("name", ENCODERS)
+def test_every_encoder_reloads(spark, table, name):
+    model = ENCODERS[name].fit(table.where("split = 'train'"))
+    fitted, again = (m.transform(table) for m in (model, load_model(spark, model.path)))
+    assert len(fitted.columns) > len(table.columns) and fitted.columns == again.columns
+    assert sorted(map(str, fitted.collect())) == sorted(map(str, again.collect()))

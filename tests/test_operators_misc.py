@@ -69,10 +69,10 @@ def test_split_fallback_to_distributed_rank(spark, monkeypatch):
     rows = [(i, (i * 37) % 50) for i in range(1, 401)]
     df = spark.createDataFrame(rows, "id long, t long")
     monkeypatch.setattr(ordering, "BAND_LIMIT", 0)
-    ordering._SELECTION_CACHE.clear()
+    ordering._FOUND_KEYS.clear()
     out = temporal_split(df, "t", "id").toPandas().sort_values(["t", "id"])
     assert list(out.split) == ["train"] * 280 + ["val"] * 60 + ["test"] * 60
-    ordering._SELECTION_CACHE.clear()
+    ordering._FOUND_KEYS.clear()
 
 
 def tree(rows):

@@ -84,3 +84,11 @@ def test_sample_rows_equal_lowest_hashes(spark, events):
     assert sorted(sample_rows(events, "id", 37, seed=42).toPandas().id) == want
     assert sorted(sample_rows(events, "id", 999, seed=42).toPandas().id) == sorted(
         hashed.sort_values(["h", "id"]).id.head(999))
+
+
+def test_changed_rows_move_the_boundaries(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    split = lambda: temporal_split(spark.read.parquet(path), "t", "id").groupBy("split").agg(F.max("id")).collect()
+    for shift in (0, 0, 7):
+        spark.range(100).select("id", (F.col("id") + shift * (F.col("id") < 50).cast("int") * 100).alias("t")).write.mode("overwrite").parquet(path)
+        assert dict(split()) == ({"train": 69, "val": 84, "test": 99} if not shift else {"train": 99, "val": 34, "test": 49})
