@@ -1,8 +1,9 @@
 """Removal of long repeated strings: every byte that lies in a string of 200 bytes found more than once.
 
 Two equal strings have equal smallest hashes among their short pieces. So a text is cut into runs of strings with
-the same smallest piece, and only runs whose piece occurs again are looked at. Equal runs are counted; different
-runs with the same piece are indexed together by their Burrows-Wheeler transform, in which intervals are
+the same smallest piece, and only runs whose piece occurs again are looked at. Equal runs are counted. A long string
+reaches far to one side of its piece at least, so of the different runs with the same piece, only those are left that
+agree with another one on such a side. They are indexed together by their Burrows-Wheeler transform, in which intervals are
 extended backwards, breadth first, to find where neighbouring suffixes have fewer than 200 bytes in common.
 """
 
@@ -22,6 +23,8 @@ from riskframe.llm.columns import stored
 
 LENGTH = 200
 PIECE = 16
+#: A string holds at least this many bytes before its smallest piece or after it.
+SIDE = (LENGTH - PIECE) // 2
 SLICE_BYTES = 1 << 18
 #: Runs with about this many bytes are indexed together.
 INDEX_BYTES = 1 << 20
@@ -47,6 +50,12 @@ def _eight(data: np.ndarray) -> np.ndarray:
     return out
 
 
+def _pieces(data: np.ndarray) -> np.ndarray:
+    """Hash of the piece at each place."""
+    eight, n = _eight(data), max(len(data) - PIECE + 1, 0)
+    return hashing.mixed(eight[:n] * hashing.BASE + hashing.mixed(eight[PIECE - 8:][:n]))
+
+
 def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Runs of consecutive strings of ``length`` bytes with the same smallest piece at the same place.
 
@@ -54,8 +63,7 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[n
     """
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
-    eight = _eight(data)
-    piece = hashing.mixed(eight[: len(data) - PIECE + 1] * hashing.BASE + hashing.mixed(eight[PIECE - 8:][: len(data) - PIECE + 1]))
+    piece = _pieces(data)
     least = _smallest(piece, length - PIECE + 1)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
     inside = np.arange(len(least)) + length <= offsets[row + 1]
@@ -70,6 +78,24 @@ def runs(data: np.ndarray, offsets: np.ndarray, length: int = LENGTH) -> tuple[n
     return row, first - offsets[row], last - offsets[row], least[first], hashing.RangeHash(data)(first, last + length)
 
 
+def sides(values: list[bytes], key: np.ndarray, span: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each run's smallest piece with the ``SIDE`` bytes before it, and with those after it; 0 where it has fewer.
+
+    ``span`` is the distance of the run's last string from its first: the piece is the first equal one from there on.
+    """
+    data = np.frombuffer(b"".join(values), np.uint8)
+    end = np.cumsum([len(v) for v in values])
+    start = np.concatenate([[0], end[:-1]])
+    row = np.repeat(np.arange(len(values)), end - start)[: max(len(data) - PIECE + 1, 0)]
+    same = np.flatnonzero(_pieces(data) == key[row])
+    same = same[same >= (start + span)[row[same]]]
+    _, first = np.unique(row[same], return_index=True)
+    at, of = same[first], hashing.RangeHash(data)
+    before = np.where(at - start >= SIDE, of(np.maximum(at - SIDE, 0), at + PIECE), np.uint64(0))
+    after = np.where(end - at - PIECE >= SIDE, ~of(at, np.minimum(at + PIECE + SIDE, len(data))), np.uint64(0))
+    return before, after
+
+
 def suffix_order(data: np.ndarray, length: int) -> np.ndarray:
     """Suffixes sorted by at least their first ``length`` bytes.
 
@@ -167,11 +193,23 @@ def _cut(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, cuts in zip(batch.column(0), batch.column(1)):
-                data, cuts = text.as_py().encode(), cuts.as_py()
-                yield pa.RecordBatch.from_pylist([
-                    {"key": c["key"], "content": c["content"], "value": data[c["first"]:c["last"] + LENGTH]} for c in cuts])
-    return texts.select("text", "cuts").mapInArrow(made, "key long, content long, value binary")
+            found = [(c["key"], c["content"], c["last"] - c["first"], data[c["first"]:c["last"] + LENGTH])
+                     for text, cuts in zip(batch.column(0), batch.column(1)) for data in [text.as_py().encode()] for c in cuts.as_py()]
+            if found:
+                key, content, span, values = zip(*found)
+                both = sides(values, np.array(key, np.int64).view(np.uint64), np.array(span))
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(content), pa.array(values, pa.binary()),
+                                                  *[pa.array(x.view(np.int64)) for x in both]], ["key", "content", "value", "before", "after"])
+    return texts.select("text", "cuts").mapInArrow(made, "key long, content long, value binary, before long, after long")
+
+
+def _alike(spark: SparkSession, cut: DataFrame) -> DataFrame:
+    """The runs that agree with another one on one side of their piece, and a few others."""
+    cut = cut.withColumn("id", F.xxhash64("key", "content"))
+    side = cut.select("id", F.explode(F.array("before", "after")).alias("side")).where("side <> 0")
+    shared = side.groupBy("side").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("side")
+    near = stored(spark, side.join(shared, "side", "left_semi").select("id"), "repeats-alike")
+    return possible_hits(cut, "id", near, "id").select("key", "content", "value")
 
 
 def _indexed(table: pa.Table) -> pa.Table:
@@ -209,7 +247,7 @@ def repeated_spans(spark: SparkSession, docs: DataFrame) -> DataFrame:
     # Copies of a run are covered entirely. All different runs of a piece are indexed, each of them once.
     several = kinds.where("kinds > 1")
     size = several.agg(F.sum(F.col("last") - F.col("first") + LENGTH)).first()[0] or 0
-    cut = stored(spark, _cut(docs, several), "repeats-cut")
+    cut = _alike(spark, stored(spark, _cut(docs, several), "repeats-cut"))
     common = kinds.where(F.col("kinds") > COMMON).select("key").distinct()
     bucket = F.pmod(F.xxhash64("key"), F.lit(size // INDEX_BYTES + 1))
     indexed = cut.join(common, "key", "left_anti").groupBy(bucket.alias("bucket")).applyInArrow(
