@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import math
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from riskframe.llm import centroids, divergence, hashing, signatures
+from riskframe.llm import centroids, divergence, hashing, jobs, signatures
 
 SCHEMA = "doc_id long, text string, lang string, source string, n long, doc string, value long, cluster int"
 
@@ -153,3 +155,15 @@ def test_vector_clusters(spark, n):
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert signatures.link_by_signatures(spark, empty).isEmpty() and divergence.audit_sources(spark, empty).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.1"])
+def test_nearest_vectors_are_found(spark, folder):
+    table = pd.read_parquet(os.path.join(os.environ["TEST_DATA_DIR"], folder, "embeddings.parquet"))
+    vectors, ids = np.stack(table.embedding).astype(float), table.vec_id.to_numpy()
+    found = jobs.nearest_embeddings(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder)).toPandas().groupby("query_id").vec_id.agg(set)
+    shares = []
+    for i in np.flatnonzero(ids % 20 == 0):
+        score = np.where(ids == ids[i], -np.inf, vectors @ vectors[i])
+        shares.append(len(found[ids[i]] & set(ids[np.argsort(-score)[:20]])) / 20)
+    assert len(shares) == len(found) and np.mean(shares) >= 0.92
