@@ -30,17 +30,6 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def shingle_hashes(tokens: Column, size: int) -> Column:
-    """Distinct hashes of the runs of ``size`` words; the whole sequence if it is shorter; none without words."""
-    def runs(w: Column) -> Column:
-        whole = F.array(F.xxhash64(w))
-        each = F.slice(F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)])),
-                       1, F.size(w) - size + 1)
-        return F.when(F.size(w) >= size, F.array_distinct(each)).when(F.size(w) > 0, whole).otherwise(
-            F.array().cast("array<bigint>"))
-    return bind(tokens, runs)
-
-
 def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back, which cuts its lineage."""
     path = scratch_path(spark, f"{name}-{uuid.uuid4().hex}")
