@@ -8,44 +8,31 @@ enough others. Only such pairs are compared.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm import hashing
 from riskframe.llm.bloom import possible_hits
-from riskframe.llm.columns import bind, stored
+from riskframe.llm.columns import bind, stored, words
 
 SHINGLE = 5
 PERCENT = 80
 #: Tokens that each line offers beyond the least number; the more, the fewer lines stay by chance.
 SPARE = 2
-SLICE_BYTES = 1 << 21
-#: Bytes of text for each offered token, roughly.
-BYTES_PER_TOKEN = 25
-LINE = {"doc": "i8", "line": "i4", "n": "i4"}
 
 
-def _needed(n):
+def _least(n: Column) -> Column:
     """Least overlap of a set of n tokens with any set that it matches."""
-    return -(-n * PERCENT // 100)
+    return F.ceil(n * PERCENT / 100).cast("int")
 
 
-def _offered(n: np.ndarray) -> np.ndarray:
+def _offered(n: Column) -> Column:
     """How many of its n tokens, in order of their hashes, a line offers."""
-    return np.minimum(n, n - _needed(n) + 1 + SPARE)
-
-
-def _least(n: Column) -> Column:
-    return F.ceil(n * PERCENT / 100).cast("int")
+    return F.least(n, n - _least(n) + 1 + SPARE)
 
 
 def _common(n: Column) -> Column:
     """How many of their offered tokens two matching lines share at least."""
-    return F.least(n, n - _least(n) + 1 + SPARE) - n + _least(n)
+    return _offered(n) - n + _least(n)
 
 
 def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -54,91 +41,58 @@ def _lines(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.col(key).cast("long").alias("doc"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "value"))
 
 
-def _token_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array, np.ndarray, np.ndarray]]:
-    """``doc``, ``line``, the tokens of all lines and their number per line, for slices of (doc, line, value)."""
-    for batch in batches:
-        for row, data, offsets in hashing.text_slices(batch.column(2), SLICE_BYTES):
-            tokens, n = hashing.shingle_runs(data, offsets, SHINGLE, fold=False)
-            yield batch.column(0).slice(row, len(n)), batch.column(1).slice(row, len(n)), tokens, n
-
-
-def _packed(tokens: np.ndarray, counts: np.ndarray, sizes: np.ndarray, doc: pa.Array, line: pa.Array,
-            parts: int, kind: str) -> Iterator[pa.RecordBatch]:
-    columns = [np.repeat(c, counts) for c in (doc.to_numpy(), line.to_numpy(), sizes.astype(np.int32))]
-    rows = list(hashing.key_rows(tokens, columns, parts, kind))
-    yield from pa.Table.from_pylist(rows, hashing.packed_arrow(3)).to_batches()
-
-
-def _offers(lines: DataFrame, parts: int) -> DataFrame:
-    """The ``doc``, ``line`` and set size ``n`` of a line for each offered token that other lines seem to offer too."""
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, line, tokens, n in _token_slices(batches):
-            place = np.arange(len(tokens)) - np.repeat(np.cumsum(n) - n, n)
-            lead = tokens[place < np.repeat(_offered(n), n)]
-            yield from _packed(lead, _offered(n), n, doc, line, parts, "u4")
-    packed = lines.select("doc", "line", "value").mapInArrow(made, hashing.packed_schema(3))
-    return hashing.repeated_keys(packed, LINE, "u4")
-
-
-def _digests(lines: DataFrame) -> DataFrame:
-    """Two hashes ``h1`` and ``h2`` of the token set of every line with words."""
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, line, tokens, n in _token_slices(batches):
-            ends = np.cumsum(n)
-            sums = [np.concatenate([[np.uint64(0)], np.cumsum(hashing.mixed(t))]) for t in (tokens, ~tokens)]
-            whole = [pa.array((s[ends] - s[ends - n]).view(np.int64)) for s in sums]
-            yield pa.RecordBatch.from_arrays([doc, line, *whole], names=["doc", "line", "h1", "h2"]).filter(pa.array(n > 0))
-    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, h1 long, h2 long")
-
-
 def _sets(lines: DataFrame) -> DataFrame:
-    """The ``tokens`` of every line."""
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, line, tokens, n in _token_slices(batches):
-            ends = np.concatenate([[0], np.cumsum(n)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([doc, line, pa.ListArray.from_arrays(ends, tokens.view(np.int64))],
-                                             names=["doc", "line", "tokens"])
-    return lines.select("doc", "line", "value").mapInArrow(made, "doc long, line int, tokens array<long>")
+    """The different ``tokens`` of every line with words, in order, their number ``n`` and two hashes, ``set`` and ``twin``, of them all.
 
+    Each step is a projection of its own, so that no array is computed twice.
+    """
+    hashed = lines.select("doc", "line", F.transform(words(F.col("value")), lambda w: F.xxhash64(w)).alias("words"))
+    size = F.size("words")
+    runs = F.transform(F.sequence(F.lit(0), size - SHINGLE), lambda i: F.xxhash64(
+        *[F.get(F.col("words"), i + k) for k in range(SHINGLE)]))
+    tokens = hashed.where(size > 0).select(
+        "doc", "line", F.when(size >= SHINGLE, runs).otherwise(F.array(F.xxhash64("words"))).alias("tokens"))
+    return tokens.select("doc", "line", F.sort_array(F.array_distinct("tokens")).alias("tokens")).select(
+        "doc", "line", "tokens", F.size("tokens").alias("n"), F.xxhash64("tokens").alias("set"),
+        F.xxhash64(F.lit(1), "tokens").alias("twin"))
 
-def _shared_tokens(sets: DataFrame) -> DataFrame:
-    """All tokens (``key``) that several of these sets hold, with the ``doc``, ``line`` and set size ``n`` of each."""
-    parts = int((sets.agg(F.sum(F.size("tokens"))).first()[0] or 0) / hashing.PART_KEYS) + 1
 
-    def made(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = np.diff(batch.column(2).offsets.to_numpy())
-            yield from _packed(batch.column(2).flatten().to_numpy().view(np.uint64), n, n, batch.column(0), batch.column(1),
-                               parts, "u8")
-    return hashing.repeated_keys(sets.select("doc", "line", "tokens").mapInArrow(made, hashing.packed_schema(3)), LINE)
+def _likely(heads: DataFrame) -> DataFrame:
+    """The ``set`` of all lines that offer enough tokens which lines with other sets offer too."""
+    offers = heads.select("doc", "line", "set", "n", F.explode("offered").alias("key"))
+    shared = offers.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("key")
+    found = offers.join(shared, "key", "left_semi").groupBy("doc", "line", "set", "n").count()
+    return found.where(F.col("count") >= _common(F.col("n"))).select("set").distinct()
 
 
 def _lookups(spark: SparkSession, sets: DataFrame, copies: DataFrame) -> DataFrame:
     """The tokens by which each line (``at``) finds all lines that it matches: the rarest ones that it shares.
 
-    ``place`` is the token's place among the line's ``n`` tokens in order of rarity. ``first`` is the earliest line with the
-    token, and ``main`` the one with most ``copies``.
+    ``rank`` is the token's place, from 1, among the ``found`` ones that other lines hold too, in order of rarity; the other
+    tokens of the line come before them. ``first`` is the earliest line with the token, and ``main`` the one with most
+    ``copies``.
     """
-    shared = stored(spark, _shared_tokens(sets), "line-shared")
+    tokens = sets.select("doc", "line", "set", "n", F.explode("tokens").alias("key"))
+    shared = tokens.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
+    line = Window.partitionBy("doc", "line", "set")
     # A repeated row of a document shares all n tokens with its copy, each found more than once.
-    enough = stored(spark, shared.groupBy("doc", "line").agg(F.first("n").alias("n"), F.count(F.lit(1)).alias("found")).withColumn(
-        "found", F.least("found", "n")).where(
-        F.col("found") >= _least(F.col("n"))).select(F.xxhash64("doc", "line").alias("id"), "doc", "line", "found"), "line-enough")
-    rows = stored(spark, possible_hits(shared.withColumn("id", F.xxhash64("doc", "line")), "id", enough, "id").drop("id"),
-                  "line-rows")
-    ranked = rows.join(rows.groupBy("key").agg(F.count(F.lit(1)).alias("df")), "key").withColumn(
-        "rank", F.dense_rank().over(Window.partitionBy("doc", "line").orderBy("df", "key")))
-    place = (F.col("n") - F.col("found") + F.col("rank") - 1).cast("int")
-    rare = stored(spark, ranked.join(enough.drop("id"), ["doc", "line"]).withColumn("place", place).where(
-        F.col("place") <= F.col("n") - _least(F.col("n"))).join(copies, ["doc", "line"]).select(
-        "key", F.struct("doc", "line").alias("at"), "n", "place", "copies"), "line-rare")
+    ranked = tokens.join(shared, "key").select(
+        "doc", "line", "n", "key", F.least("n", F.count(F.lit(1)).over(line)).cast("int").alias("found"),
+        F.dense_rank().over(line.orderBy("df", "key")).alias("rank"))
+    rare = stored(spark, ranked.where(F.col("found") - F.col("rank") + 1 >= _least(F.col("n"))).join(
+        copies, ["doc", "line"]).select("key", F.struct("doc", "line").alias("at"), "n", "found", "rank", "copies"), "line-rare")
     known = rare.groupBy("key").agg(F.min("at").alias("first"), F.min_by("at", F.struct(-F.col("copies"), "at")).alias("main"))
     return stored(spark, rare.drop("copies").join(known, "key"), "line-lookups")
 
 
-def _can_match(n: Column, m: Column, i: Column, j: Column) -> Column:
-    """Length and position filter for sets of n and m tokens with a common token at places i and j."""
-    most = F.least(i, j) + 1 + F.least(n - i - 1, m - j - 1)
+def _can_match(a: list[str], b: list[str]) -> Column:
+    """Length and position filter for two sets with a common token, each given by its columns n, found and rank.
+
+    They can share no more tokens than either has up to this one, and no more than either has left after it; tokens that
+    no other line holds don't count.
+    """
+    (n, found, rank), (m, held, place) = [[F.col(c) for c in columns] for columns in (a, b)]
+    most = F.least(rank, place) + F.least(found - rank, held - place)
     return most * (100 + PERCENT) >= (n + m) * PERCENT
 
 
@@ -153,29 +107,31 @@ def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Places (``doc``, ``line`` from 0) of all lines that match an earlier line, by key and position."""
-    lines = _lines(docs, key, text).withColumn("id", F.xxhash64("doc", "line"))
-    offers = _offers(lines, hashing.parts_for(docs, text, BYTES_PER_TOKEN))
-    few = stored(spark, offers.groupBy("doc", "line", "n").agg(F.count(F.lit(1)).alias("found")).where(
-        F.col("found") >= _common(F.col("n"))).select(F.xxhash64("doc", "line").alias("id")), "line-few")
-    whole = stored(spark, _digests(possible_hits(lines, "id", few, "id")), "line-digests")
+    lines = _lines(docs, key, text)
+    heads = stored(spark, _sets(lines).select(
+        "doc", "line", "n", "set", "twin", F.slice("tokens", F.lit(1), _offered(F.col("n"))).alias("offered")), "line-heads")
 
     # Of lines with equal sets, the first one is compared with others.
-    equal = stored(spark, whole.groupBy("h1", "h2").agg(
+    equal = stored(spark, heads.groupBy("set", "twin").agg(
         F.min(F.struct("doc", "line")).alias("at"), F.count(F.lit(1)).alias("copies")), "line-equal")
-    later = whole.join(equal.where("copies > 1"), ["h1", "h2"]).where(F.struct("doc", "line") > F.col("at")).select("doc", "line")
-    equal = equal.select("at.doc", "at.line", "copies", F.xxhash64("at.doc", "at.line").alias("id"))
-    sets = stored(spark, _sets(possible_hits(lines, "id", equal, "id")), "line-sets")
-    lookups = _lookups(spark, sets, equal.drop("id"))
+    later = heads.select("doc", "line", "set", "twin").join(equal.where("copies > 1"), ["set", "twin"]).where(
+        F.struct("doc", "line") > F.col("at")).select("doc", "line")
+    some = stored(spark, equal.join(_likely(heads), "set").select(
+        "at.doc", "at.line", "copies", F.xxhash64("at.doc", "at.line").alias("id")), "line-some")
+    near_some = possible_hits(lines.withColumn("id", F.xxhash64("doc", "line")), "id", some, "id")
+    sets = stored(spark, _sets(near_some.join(some, ["doc", "line"], "left_semi")), "line-sets")
+    lookups = _lookups(spark, sets, some.groupBy("doc", "line").agg(F.max("copies").alias("copies")))
 
     # Most lines match the one with most copies or the earliest one; only the others meet all earlier ones.
     near = lookups.select("at", F.explode(F.array("main", "first")).alias("earlier")).where("earlier < at").groupBy(
         "at", "earlier").count()
     likely = near.groupBy("at").agg(F.max_by("earlier", F.struct("count", "earlier")).alias("earlier"))
     quick = stored(spark, _matches(likely, sets), "line-quick")
-    other = lookups.join(quick, "at", "left_anti").select("key", "at", "n", "place")
-    all_earlier = lookups.select("key", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("place").alias("j"))
+    other = lookups.join(quick, "at", "left_anti").select("key", "at", "n", "found", "rank")
+    all_earlier = lookups.select("key", F.col("at").alias("earlier"), F.col("n").alias("m"), F.col("found").alias("held"),
+                                 F.col("rank").alias("place"))
     slow = other.join(all_earlier, "key").where((F.col("earlier") < F.col("at")) & _can_match(
-        F.col("n"), F.col("m"), F.col("place"), F.col("j"))).select("earlier", "at").distinct()
+        ["n", "found", "rank"], ["m", "held", "place"])).select("earlier", "at").distinct()
     return quick.union(_matches(slow, sets)).select("at.doc", "at.line").union(later)
 
 
