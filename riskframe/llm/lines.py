@@ -58,29 +58,32 @@ def _sets(lines: DataFrame) -> DataFrame:
 
 
 def _likely(heads: DataFrame) -> DataFrame:
-    """The ``set`` of all lines that offer enough tokens which lines with other sets offer too."""
-    offers = heads.select("doc", "line", "set", "n", F.explode("offered").alias("key"))
+    """The ``set`` of all lines that offer enough tokens which lines with other sets offer too.
+
+    Copies of a line count together, so some sets with fewer such tokens stay.
+    """
+    offers = heads.select("set", "n", F.explode("offered").alias("key"))
     shared = offers.groupBy("key").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("key")
-    found = offers.join(shared, "key", "left_semi").groupBy("doc", "line", "set", "n").count()
-    return found.where(F.col("count") >= _common(F.col("n"))).select("set").distinct()
+    found = offers.join(shared, "key", "left_semi").groupBy("set", "n").count()
+    return found.where(F.col("count") >= _common(F.col("n"))).select("set")
 
 
-def _lookups(spark: SparkSession, sets: DataFrame, copies: DataFrame) -> DataFrame:
+def _lookups(spark: SparkSession, sets: DataFrame, some: DataFrame) -> DataFrame:
     """The tokens by which each line (``at``) finds all lines that it matches: the rarest ones that it shares.
 
     ``rank`` is the token's place, from 1, among the ``found`` ones that other lines hold too, in order of rarity; the other
     tokens of the line come before them. ``first`` is the earliest line with the token, and ``main`` the one with most
     ``copies``.
     """
-    tokens = sets.select("doc", "line", "set", "n", F.explode("tokens").alias("key"))
+    tokens = sets.select("set", "n", F.explode("tokens").alias("key"))
     shared = tokens.groupBy("key").agg(F.count(F.lit(1)).alias("df")).where("df > 1")
-    line = Window.partitionBy("doc", "line", "set")
+    line = Window.partitionBy("set")
     # A repeated row of a document shares all n tokens with its copy, each found more than once.
     ranked = tokens.join(shared, "key").select(
-        "doc", "line", "n", "key", F.least("n", F.count(F.lit(1)).over(line)).cast("int").alias("found"),
+        "set", "n", "key", F.least("n", F.count(F.lit(1)).over(line)).cast("int").alias("found"),
         F.dense_rank().over(line.orderBy("df", "key")).alias("rank"))
     rare = stored(spark, ranked.where(F.col("found") - F.col("rank") + 1 >= _least(F.col("n"))).join(
-        copies, ["doc", "line"]).select("key", F.struct("doc", "line").alias("at"), "n", "found", "rank", "copies"), "line-rare")
+        some, "set").select("key", F.struct("doc", "line").alias("at"), "n", "found", "rank", "copies"), "line-rare")
     known = rare.groupBy("key").agg(F.min("at").alias("first"), F.min_by("at", F.struct(-F.col("copies"), "at")).alias("main"))
     return stored(spark, rare.drop("copies").join(known, "key"), "line-lookups")
 
@@ -117,10 +120,10 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     later = heads.select("doc", "line", "set", "twin").join(equal.where("copies > 1"), ["set", "twin"]).where(
         F.struct("doc", "line") > F.col("at")).select("doc", "line")
     some = stored(spark, equal.join(_likely(heads), "set").select(
-        "at.doc", "at.line", "copies", F.xxhash64("at.doc", "at.line").alias("id")), "line-some")
+        "set", "at.doc", "at.line", "copies", F.xxhash64("at.doc", "at.line").alias("id")), "line-some")
     near_some = possible_hits(lines.withColumn("id", F.xxhash64("doc", "line")), "id", some, "id")
-    sets = stored(spark, _sets(near_some.join(some, ["doc", "line"], "left_semi")), "line-sets")
-    lookups = _lookups(spark, sets, some.groupBy("doc", "line").agg(F.max("copies").alias("copies")))
+    sets = stored(spark, _sets(near_some.join(some.select("doc", "line").distinct(), ["doc", "line"])), "line-sets")
+    lookups = _lookups(spark, sets, some)
 
     # Most lines match the one with most copies or the earliest one; only the others meet all earlier ones.
     near = lookups.select("at", F.explode(F.array("main", "first")).alias("earlier")).where("earlier < at").groupBy(
