@@ -91,11 +91,11 @@ def _lookups(spark: SparkSession, sets: DataFrame, some: DataFrame) -> DataFrame
 def _can_match(a: list[str], b: list[str]) -> Column:
     """Length and position filter for two sets with a common token, each given by its columns n, found and rank.
 
-    They can share no more tokens than either has up to this one, and no more than either has left after it; tokens that
-    no other line holds don't count.
+    If it is their first common token in order of rarity, they share it and at most as many as either has left after it.
+    Every matching pair passes at its first common token, so it may fail at the others.
     """
     (n, found, rank), (m, held, place) = [[F.col(c) for c in columns] for columns in (a, b)]
-    most = F.least(rank, place) + F.least(found - rank, held - place)
+    most = 1 + F.least(found - rank, held - place)
     return most * (100 + PERCENT) >= (n + m) * PERCENT
 
 
