@@ -83,6 +83,23 @@ def test_lines_that_resemble_earlier_ones_go(spark, docs, texts, empty):
     assert len(twice) == 2 * len(texts) and all(r.text == got[r.doc_id] for r in twice)
 
 
+def test_lines_near_the_threshold(spark):
+    """A large group of lines with a few changed words each: many pairs are just above or just below the threshold."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(70)]
+    made = []
+    for _ in range(150):
+        line = base[:rng.randint(55, 70)]
+        for _ in range(rng.randint(0, 3)):
+            line[rng.randrange(len(line))] = rng.choice(["x", "y", f"z{rng.random()}"])
+        made.append(" ".join(line))
+    sets = [runs(line) for line in made]
+    expected = {i for i in range(150) if any(similar(sets[i], sets[j]) for j in range(i))}
+    assert 0 < len(expected) < 149
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    assert {r.doc for r in lines.repeated_lines(spark, docs).collect()} == expected
+
+
 @pytest.mark.parametrize("block, full_filter", [(2000, False), (6, False), (2000, True)])
 def test_groups_of_near_copies(spark, docs, texts, empty, monkeypatch, block, full_filter):
     monkeypatch.setattr(overlap, "BLOCK", block)
