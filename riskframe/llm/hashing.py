@@ -57,13 +57,12 @@ class RangeHash:
         return mixed((self.sums[end] - self.sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
-def shingle_runs(data: np.ndarray, offsets: np.ndarray, size: int, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+def shingle_runs(data: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of each text's different runs of ``size`` words, text after text, and their number per text.
 
-    A shorter text has its whole word sequence as its only run; one without words has none. ``fold`` puts A-Z in
-    lower case first.
+    A shorter text has its whole word sequence as its only run; one without words has none. A-Z count as lower case.
     """
-    data = LOWER[data] if fold else data
+    data = LOWER[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     word = np.concatenate([[False], ~SPACE[data], [False]])
