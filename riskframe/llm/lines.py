@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import bind
 from riskframe.llm.bloom import possible_hits
-from riskframe.llm.columns import bind, stored, words
+from riskframe.llm.columns import stored, words
 
 SHINGLE = 5
 PERCENT = 80

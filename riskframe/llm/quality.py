@@ -7,7 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.llm.columns import bind, words
+from riskframe.functions.columns import bind
+from riskframe.llm.columns import words
 
 WINDOW = 8
 

@@ -31,16 +31,23 @@ REQUEST_SCHEMA = T.StructType([
 ])
 
 
+#: Bytes of request files that one micro-batch reads (a larger file is read whole).
+MAX_BATCH_BYTES = 128 << 20
+
+
 def read_request_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
-                        max_files_per_trigger: int = 1) -> DataFrame:
-    """Parquet request files arriving in ``folder`` as a stream."""
+                        max_bytes_per_trigger: int = MAX_BATCH_BYTES) -> DataFrame:
+    """Parquet request files arriving in ``folder`` as a stream; a micro-batch takes all that wait, up to a size."""
     return (spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_glob)
-            .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
+            .option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(folder))
 
 
 def score_requests(batch: DataFrame, model: TreeModel, threshold: float = 0.5) -> DataFrame:
     """Valid requests of a frame scored by ``model``: margin, probability (6 places), decision, version."""
-    valid = batch.where(invalid_reason().isNull())
+    return _score_valid(batch.where(invalid_reason().isNull()), model, threshold)
+
+
+def _score_valid(valid: DataFrame, model: TreeModel, threshold: float) -> DataFrame:
     compiled = model.compile()
     rows = conform(valid, compiled.features, ["request_id", "received_at"])
     scored = score_rows(rows, compiled, ["request_id", "received_at"]).withColumn(
@@ -52,8 +59,11 @@ def score_requests(batch: DataFrame, model: TreeModel, threshold: float = 0.5) -
 
 def quarantine(batch: DataFrame) -> DataFrame:
     """Requests whose body cannot be read as a feature record, with the reason."""
-    return batch.select("request_id", "received_at", invalid_reason().alias("reason")).where(
-        F.col("reason").isNotNull())
+    return _invalid(batch.withColumn("reason", invalid_reason()))
+
+
+def _invalid(judged: DataFrame) -> DataFrame:
+    return judged.select("request_id", "received_at", "reason").where(F.col("reason").isNotNull())
 
 
 def start_scoring_stream(requests: DataFrame, model: TreeModel, output_dir: str, checkpoint: str,
@@ -63,12 +73,12 @@ def start_scoring_stream(requests: DataFrame, model: TreeModel, output_dir: str,
     unique = requests.dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        score_requests(batch, model, threshold).write.mode("overwrite").parquet(
+        judged = batch.withColumn("reason", invalid_reason()).persist()
+        _score_valid(judged.where("reason is null"), model, threshold).write.mode("overwrite").parquet(
             os.path.join(output_dir, "scores", f"batch={batch_id}"))
-        quarantine(batch).write.mode("overwrite").parquet(
+        _invalid(judged).write.mode("overwrite").parquet(
             os.path.join(output_dir, "quarantine", f"batch={batch_id}"))
-        batch.unpersist()
+        judged.unpersist()
 
     writer = unique.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

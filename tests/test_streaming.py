@@ -75,3 +75,12 @@ def test_stream_equals_batch_and_restart(spark, requests_df):
     start_scoring_stream(stream2, model, out, ckpt).awaitTermination()
     again = spark.read.parquet(os.path.join(out, "scores")).toPandas()
     assert sorted(again.request_id) == [1, 2, 3, 4]
+
+
+def test_waiting_files_are_scored_together(spark, requests_df, tmp_path):
+    model = TreeModel.from_node_table(spark.createDataFrame(NODES, NODE_SCHEMA), 1)
+    requests_df.repartition(4).write.parquet(f"{tmp_path}/in")
+    query = start_scoring_stream(read_request_stream(spark, f"{tmp_path}/in"), model, f"{tmp_path}/out", f"{tmp_path}/ckpt")
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [len(BODIES)]
+    assert sorted(r.request_id for r in spark.read.parquet(f"{tmp_path}/out/scores").collect()) == [1, 2, 3, 4]
