@@ -57,6 +57,13 @@ def test_trailing_counts_match_brute_force(table):
             assert out[i][f"card_count_{d}d"] == want
 
 
+def test_trailing_counts_sort_each_second_once(table, capsys):
+    trailing_counts(table, "card", "t", "id", [1, 3]).explain(extended=True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    # Events are counted per second below the window (printed after it), and no query rows join them.
+    assert 0 < plan.index("Window [") < plan.index("Aggregate [") and "Union" not in plan
+
+
 def test_share_and_count_encoders(table):
     train = table.where("split = 'train'")
     share = ShareEncoder(inputCols=["p"]).fit(train).transform(table)
