@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskframe.operators import trees
 from riskframe.operators.trees import TreeModel, attribute_rows, score_rows
 from riskframe.plans.serving import _check_tree
 
@@ -120,6 +121,16 @@ def test_a_path_of_thirty_features_is_explained(spark):
     assert found[1, 7] < 0 < found[1, 8] == pytest.approx(found[1, 0])
 
 
+def test_rows_that_go_the_same_way_are_explained_once(model, monkeypatch):
+    seen, shares = [], trees.leaf_shares
+    monkeypatch.setattr(trees, "leaf_shares", lambda value, z, follows: seen.append(follows.shape[1]) or shares(value, z, follows))
+    x = np.array([[np.nan if v is None else v for v in r[1:]] for r in ROWS])
+    compiled = model.compile(with_attributions=True)
+    many = compiled.attributions(np.tile(x, (500, 1)))
+    assert max(seen) <= len(ROWS)
+    assert (many == np.tile(compiled.attributions(x), (500, 1))).all()
+
+
 def test_a_detached_cycle_makes_a_tree_invalid():
     nodes = [(1, 0, 0, None, None, None, None, None, None, 1.0, 0.5), (1, 0, 1, 2, 3, "a", 0.0, True, 1.0, 0.0, None),
              (1, 0, 2, 1, 4, "a", 0.0, True, 1.0, 0.0, None)]
