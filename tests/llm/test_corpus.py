@@ -126,6 +126,13 @@ def test_one_row_of_each_group_stays(spark):
     assert {r.doc_id for r in left if r.text != unnamed} == {5, 8} and all(r.doc_id is not None for r in left)
 
 
+def test_keys_are_spread_over_all_parts():
+    data = np.random.default_rng(1).integers(97, 123, 400_000, dtype=np.uint8)
+    key = repeats.runs(data, np.array([0, len(data)]))[3]
+    rows = hashing.key_rows(key, [np.arange(len(key))], 20)
+    assert max(len(r["key"]) for r in rows) < 2 * 8 * len(key) / 20
+
+
 @pytest.mark.parametrize("common", [10_000, 1])
 def test_long_repeated_strings_go(spark, docs, texts, empty, monkeypatch, common):
     monkeypatch.setattr(repeats, "COMMON", common)
