@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.operators.ordering import running_sum
+from riskframe.session import write_once
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str], kind: str) -> DataFrame:
@@ -24,8 +25,9 @@ def value_drift(reference: DataFrame, values: DataFrame, group: str, ordered: bo
     half the sum of the differences in the share of each value. The unseen rate is the share of values that the reference
     lacks. A column without values on one side has no row.
     """
-    known = reference.groupBy("column", "value").agg(F.count(F.lit(1)).alias("t"))
-    own = values.groupBy("column", group, "value").agg(F.count(F.lit(1)).alias("n"))
+    # Several steps read the counts, so the values are only counted once.
+    known = write_once(reference.groupBy("column", "value").agg(F.count(F.lit(1)).alias("t")), "drift")
+    own = write_once(values.groupBy("column", group, "value").agg(F.count(F.lit(1)).alias("n")), "drift")
     sizes = known.groupBy("column").agg(F.sum("t").alias("t_all"))
     totals = own.groupBy("column", group).agg(F.sum("n").alias("n_all")).join(sizes, "column")
     if ordered:

@@ -65,3 +65,17 @@ def test_request_features(spark, sf_tiny, tmp_path):
     assert shares(2, "card1") == (1, 1, 0, 0) and shares(2, "card4") == (1, 0, 0, 0)
     assert got[1, "card1"].drift == pytest.approx(1.0) and got[1, "card1"].unseen_rate == 1.0
     assert got[2, "card4"].unseen_rate == 1.0 and got[2, "card1"].drift is None
+
+
+@pytest.mark.parametrize("ordered", [True, False])
+def test_drift_reads_values_once(spark, ordered):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    rows = spark.range(100).selectExpr("'a' as column", "id % 2 as day", "cast(id as double) as value")
+    values = rows.mapInArrow(counted, rows.schema)
+    found = value_drift(rows.drop("day"), values, "day", ordered).collect()
+    assert len(found) == 2 and read.value == 100
