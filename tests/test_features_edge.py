@@ -173,3 +173,12 @@ def test_every_encoder_reloads(spark, table, name):
     fitted, again = (m.transform(table) for m in (model, load_model(spark, model.path)))
     assert len(fitted.columns) > len(table.columns) and fitted.columns == again.columns
     assert sorted(map(str, fitted.collect())) == sorted(map(str, again.collect()))
+
+
+def test_block_stats_do_not_grow_with_the_square_of_the_columns(spark):
+    def size(n: int) -> int:
+        cols = [f"c{i}" for i in range(n)]
+        df = spark.createDataFrame([tuple(map(float, range(n)))], cols)
+        out = df.select(fx.block_stats(cols, "v")["v_std"].alias("s"))
+        return out._jdf.queryExecution().analyzed().toString().count("c1#")
+    assert size(24) == size(4)
