@@ -7,8 +7,11 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.operators import splits
 from riskframe.operators.ordering import positions, running_sum
 from riskframe.operators.splits import sample_fraction, sample_rows, temporal_split, validate_fractions
+from riskframe.sources.payments import payments_with_split
+from riskframe.sources.tables import distinct_payments
 
 
 @pytest.fixture(scope="module")
@@ -86,6 +89,20 @@ def test_sample_rows_equal_lowest_hashes(spark, events):
         hashed.sort_values(["h", "id"]).id.head(999))
 
 
+def test_large_samples_are_filtered_not_shuffled(spark, events, monkeypatch):
+    want = sorted(sample_rows(events, "id", 700).toPandas().id)
+    monkeypatch.setattr(splits, "TOP_N_LIMIT", 0)
+    large = sample_rows(events, "id", 700)
+    assert sorted(large.toPandas().id) == want and "Exchange" not in large._jdf.queryExecution().executedPlan().toString()
+    assert sample_rows(events, "id", 1000).count() == 1000
+
+
+def test_whole_payments_are_compared_once(spark, sf_tiny):
+    split = payments_with_split(spark, sf_tiny)
+    assert "Aggregate" not in split._jdf.queryExecution().optimizedPlan().toString()
+    assert split.count() == distinct_payments(spark, sf_tiny).count()
+
+
 def test_changed_rows_move_the_boundaries(spark, tmp_path):
     path = str(tmp_path / "rows")
     split = lambda: temporal_split(spark.read.parquet(path), "t", "id").groupBy("split").agg(F.max("id")).collect()
