@@ -146,3 +146,21 @@ def test_text_values_count_as_missing():
     pdf = pd.DataFrame({"a": ["1.5", "n/a", None]})
     x = feature_matrix(pdf, ["a", "b"])
     assert x[0, 0] == 1.5 and np.isnan(x[1, 0]) and np.isnan(x[2, 0]) and np.isnan(x[:, 1]).all()
+
+
+def test_small_batches_are_attributed_together(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    class Doubled:
+        features = ["x"]
+
+        def attributions(self, x):
+            calls.add(1)
+            return 2 * x
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+    try:
+        found = attribute_rows(spark.range(0, 95, 1, 1).selectExpr("id", "cast(id as double) as x"), Doubled(), ["id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [(r.id, r.attr_x) for r in found] == [(i, 2.0 * i) for i in range(95)] and calls.value == 1
