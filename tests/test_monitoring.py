@@ -67,6 +67,26 @@ def test_request_features(spark, sf_tiny, tmp_path):
     assert got[2, "card4"].unseen_rate == 1.0 and got[2, "card1"].drift is None
 
 
+def test_requests_have_rows_only_for_what_they_send(spark, sf_tiny, tmp_path, monkeypatch):
+    for name in ("card_txn", "card_identity"):
+        spark.read.parquet(f"{sf_tiny}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    # Made up for the test: requests without features, with unknown ones only, with one that the payments have, and with two.
+    features = ["{}", '{"a": 1, "b": 2}', '{"a": 1, "card1": 5}', '{"card1": null, "d1": [1]}']
+    spark.createDataFrame([(i, f'{{"features": {f}}}') for i, f in enumerate(features)], "request_id long, body string").selectExpr(
+        "request_id", "timestamp'2024-01-01' as sent_at", "timestamp'2024-01-01' as received_at", "body").write.parquet(
+        str(tmp_path / "scoring_requests.parquet"))
+    written, write_once = {}, monitoring.write_once
+
+    def counted(df, name):
+        table = write_once(df, name)
+        written[name] = table.count()
+        return table
+    monkeypatch.setattr(monitoring, "write_once", counted)
+    got = {r.column: (r.requests, r.absent_rate, r.null_rate, r.unreadable_rate) for r in monitoring.monitor_request_features(spark, str(tmp_path)).collect()}
+    assert got["card1"] == (4, 0.5, 0.25, 0) and got["d1"] == (4, 0.75, 0, 0.25) and got["card4"] == (4, 1, 0, 0)
+    assert "a" not in got and written["request_features"] == 6
+
+
 @pytest.mark.parametrize("ordered", [True, False])
 def test_drift_reads_values_once(spark, ordered):
     read = spark.sparkContext.accumulator(0)
