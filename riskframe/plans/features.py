@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions import columns as fx
 from riskframe.operators.windows import time_since_previous, trailing_counts
+from riskframe.session import write_once
 from riskframe.sources.payments import IDENTITY_COLUMNS, VENDOR_COLUMNS, merged_distinct_payments
 from riskframe.sources.tables import ID_COL, TIME_COL, distinct_payments
 
@@ -66,6 +67,6 @@ def card_seconds_since_previous(spark: SparkSession, data_dir: str) -> DataFrame
 
 def trailing_card_counts(spark: SparkSession, data_dir: str, days: tuple[int, ...] = (7, 30)) -> DataFrame:
     """Each card's earlier payments in the trailing 7 and 30 days, with no look-ahead."""
-    pay = distinct_payments(spark, data_dir, [TIME_COL, "card1"]).select(ID_COL, TIME_COL, "card1")
+    pay = write_once(distinct_payments(spark, data_dir, [TIME_COL, "card1"]), "card_times")
     out = trailing_counts(pay, "card1", TIME_COL, ID_COL, list(days))
     return out.select(ID_COL, *[f"card_count_{d}d" for d in days])

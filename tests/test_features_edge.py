@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.functions import columns as fx
+from riskframe.operators import windows
 from riskframe.operators.encoders import (BackoffStatsEncoder, CategoryEncoder, CountEncoder, EntityStatsEncoder,
                                           HighNullFlagger, KeyStatsEncoder, ShareEncoder, load_model)
 from riskframe.operators.windows import time_since_previous, trailing_counts
@@ -64,6 +65,14 @@ def test_trailing_counts_sort_each_second_once(table, capsys):
     assert 0 < plan.index("Window [") < plan.index("Aggregate [") and "Union" not in plan
 
 
+def test_trailing_counts_deal_more_events_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(windows, "EVENTS_PER_TASK", 5, raising=False)
+    events = spark.range(400).selectExpr("id", "id * 60 as t", "id % 7 as card")
+    counted = trailing_counts(events, "card", "t", "id", [1])
+    assert counted.rdd.getNumPartitions() >= 80
+    assert {r["id"]: r["card_count_1d"] for r in counted.collect()} == {i: i // 7 for i in range(400)}
+
+
 def test_share_and_count_encoders(table):
     train = table.where("split = 'train'")
     share = ShareEncoder(inputCols=["p"]).fit(train).transform(table)
