feature_drift_by_split: order both sides of a comparison together

Symptom: comparing the values of later payments with those of train took 4007 CPU seconds per GB and read 38.9 million rows for 132 rows of output.
Evidence: the combined value counts were aggregated three times (5.5 million shuffled rows each), null rates were scanned twice, and listing values built an array for every payment.
Fix: one running total over both sides replaces the aggregation and the join of two totals; null rates take one scan; values are listed by unpivot; running totals join their offsets after sorting.
Effect: at 1 GB of input CPU 3041 -> 2301 s, shuffle 7.37 -> 6.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.19 GB, longest task 37 -> 32 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 11003 -> 8203 s, shuffle 35.49 -> 33.02 GB, spill 0.00 -> 0.00 GB, read 33.32 -> 28.34 GB, longest task 54 -> 46 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 3307 -> 2336 s, shuffle 7.39 -> 6.02 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 5.19 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -8,14 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.operators.ordering import running_sum
+from riskframe.operators.ordering import bucket_count, range_splits, running_sum
 from riskframe.session import write_once
 
 
 def long_values(df: DataFrame, columns: list[str], keep: list[str], kind: str) -> DataFrame:
     """``keep``, ``column`` and its non-null ``value`` for every row, in the type ``kind``."""
-    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast(kind).alias("value")) for c in columns])
-    return df.select(*keep, F.inline(F.filter(values, lambda v: v["value"].isNotNull())))
+    return df.select(*keep, *[F.col(c).cast(kind).alias(c) for c in columns]).unpivot(keep, columns, "column", "value").where("value is not null")
 
 
 def value_drift(reference: DataFrame, values: DataFrame, group: str, ordered: bool) -> DataFrame:
@@ -28,20 +27,22 @@ def value_drift(reference: DataFrame, values: DataFrame, group: str, ordered: bo
     # Several steps read the counts, so the values are only counted once.
     known = write_once(reference.groupBy("column", "value").agg(F.count(F.lit(1)).alias("t")), "drift")
     own = write_once(values.groupBy("column", group, "value").agg(F.count(F.lit(1)).alias("n")), "drift")
-    sizes = known.groupBy("column").agg(F.sum("t").alias("t_all"))
-    totals = own.groupBy("column", group).agg(F.sum("n").alias("n_all")).join(sizes, "column")
     if ordered:
         # Each side's share only changes at its own values: the largest gap is at a value of the group or just before it.
-        both = known.select("column", "value", "t", F.lit(0).alias("own")).union(
-            own.select("column", "value", F.lit(0), F.lit(1))).groupBy("column", "value").agg(F.sum("t").alias("t"), F.max("own").alias("own"))
-        before = running_sum(both, ["value"], "t", "t_upto", by=["column"]).where("own = 1").drop("own")
-        rows = running_sum(own, ["value"], "n", "n_upto", by=["column", group]).join(before, ["column", "value"])
+        # Both sides are put in order together, so that no value has to be looked up on the other side.
+        both = known.unionByName(own, allowMissingColumns=True)
+        # One column can fill a whole range of values, so ranges are fine enough for the tasks to get equal shares.
+        (splits,) = range_splits(both, ["value"], [bucket_count(both, 16)])
+        found = running_sum(both, ["value"], "t", "t_upto", by=["column"], splits=splits, tied="t", whole="t_all")
+        found = write_once(found.where("n is not null and t_all is not null"), "drift")
+        rows = running_sum(found, ["value"], "n", "n_upto", by=["column", group], splits=splits, whole="n_all")
     else:
-        rows = own.join(known, ["column", "value"], "left").na.fill(0, ["t"])
+        sizes = known.groupBy("column").agg(F.sum("t").alias("t_all"))
+        totals = own.groupBy("column", group).agg(F.sum("n").alias("n_all")).join(sizes, "column")
+        rows = own.join(known, ["column", "value"], "left").na.fill(0, ["t"]).join(totals, ["column", group])
 
     def gap(t: Column, n: Column) -> Column:
         return F.abs(t / F.col("t_all") - n / F.col("n_all"))
-    rows = rows.join(totals, ["column", group])
     if ordered:
         t, n = F.col("t_upto"), F.col("n_upto")
         drift = F.max(F.greatest(gap(t, n), gap(t - F.col("t"), n - F.col("n"))))

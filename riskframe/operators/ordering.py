@@ -124,7 +124,8 @@ def numbered(df: DataFrame, by: list[str], order: list[Column], out: str = "posi
 
 
 def running_sum(df: DataFrame, order: list[str], value, out, by: list[str] | None = None,
-                inclusive: bool = True, splits: list[float] | None = None) -> DataFrame:
+                inclusive: bool = True, splits: list[float] | None = None, tied: str | None = None,
+                whole: str | None = None) -> DataFrame:
     """Running totals of ``value`` within each ``by`` group in ascending ``order``, exact and distributed.
 
     ``value`` and ``out`` may be one column name or equally long lists. Rows tied on ``order`` are summed
@@ -132,8 +133,11 @@ def running_sum(df: DataFrame, order: list[str], value, out, by: list[str] | Non
     frame, so a hot ``by`` group is spread over many ``(group, bucket)`` tasks; bucket totals become offsets
     through a window over the small (group, bucket) table. ``splits`` may be given when boundaries for the
     first order column are already known.
+
+    With ``tied``, rows tied on ``order`` all get the total up to and with the last of them, and this column the sum over them
+    alone. ``whole`` names a column for the sum over the whole group. Both belong to the first ``value``.
     """
-    return running_agg(df, order, value, out, by, inclusive, splits, "sum")
+    return running_agg(df, order, value, out, by, inclusive, splits, "sum", tied, whole)
 
 
 def running_max(df: DataFrame, order: list[str], value, out, by: list[str] | None = None,
@@ -142,7 +146,8 @@ def running_max(df: DataFrame, order: list[str], value, out, by: list[str] | Non
     return running_agg(df, order, value, out, by, inclusive, splits, "max")
 
 
-def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, splits, fn: str) -> DataFrame:
+def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, splits, fn: str, tied: str | None = None,
+                whole: str | None = None) -> DataFrame:
     values = [value] if isinstance(value, str) else list(value)
     outs = [out] if isinstance(out, str) else list(out)
     agg = {"sum": F.sum, "max": F.max}[fn]
@@ -155,18 +160,22 @@ def running_agg(df: DataFrame, order: list[str], value, out, by, inclusive, spli
     w_tot = (Window.partitionBy(*by).orderBy("__b") if by else Window.orderBy("__b")).rowsBetween(
         Window.unboundedPreceding, -1)
     # The totals table has one row per (group, bucket); a group has at most the capped bucket count.
-    offsets = totals.select(*by, "__b", *[agg(f"__bt{i}").over(w_tot).alias(f"__off{i}")
-                                          for i in range(len(values))])
-    staged = staged.join(offsets, [*by, "__b"], "inner")
-    frame = Window.partitionBy(*by, "__b").orderBy(*order).rowsBetween(
-        Window.unboundedPreceding, 0 if inclusive else -1)
+    in_all = [agg("__bt0").over(Window.partitionBy(*by)).alias(whole)] if whole else []
+    offsets = totals.select(*by, "__b", *in_all, *[agg(f"__bt{i}").over(w_tot).alias(f"__off{i}")
+                                                   for i in range(len(values))])
+    inside = Window.partitionBy(*by, "__b").orderBy(*order)
+    frame = (inside.rangeBetween(Window.unboundedPreceding, Window.currentRow) if tied else
+             inside.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    running = {f"__run{i}": agg(v).over(frame) for i, v in enumerate(values)}
+    if tied:
+        running[tied] = F.coalesce(agg(values[0]).over(inside.rangeBetween(Window.currentRow, Window.currentRow)), F.lit(0))
+    # The offsets are joined last, so that the rows are sorted once and without them.
+    staged = staged.withColumns(running).join(offsets, [*by, "__b"], "inner")
     if fn == "sum":
-        combined = {o: F.coalesce(F.col(f"__off{i}"), F.lit(0)) + F.coalesce(agg(v).over(frame), F.lit(0))
-                    for i, (v, o) in enumerate(zip(values, outs))}
+        combined = {o: F.coalesce(f"__off{i}", F.lit(0)) + F.coalesce(f"__run{i}", F.lit(0)) for i, o in enumerate(outs)}
     else:
-        combined = {o: F.greatest(F.col(f"__off{i}"), agg(v).over(frame))
-                    for i, (v, o) in enumerate(zip(values, outs))}
-    return staged.withColumns(combined).drop("__b", *[f"__off{i}" for i in range(len(values))])
+        combined = {o: F.greatest(f"__off{i}", f"__run{i}") for i, o in enumerate(outs)}
+    return staged.withColumns(combined).drop("__b", *[f"__{x}{i}" for x in ("off", "run") for i in range(len(values))])
 
 
 _FOUND_KEYS: dict = {}

@@ -99,3 +99,25 @@ def test_drift_reads_values_once(spark, ordered):
     values = rows.mapInArrow(counted, rows.schema)
     found = value_drift(rows.drop("day"), values, "day", ordered).collect()
     assert len(found) == 2 and read.value == 100
+
+
+def scans(df) -> int:
+    return df._jdf.queryExecution().sparkPlan().toString().count("FileScan")
+
+
+def test_plans_read_tables_once(spark, odd_dir, monkeypatch):
+    rows = spark.range(100).selectExpr("'a' as column", "id % 2 as day", "cast(id as double) as value")
+    # The running total reads what it adds up twice: for the sums of whole ranges, and for those within them.
+    assert scans(value_drift(rows.drop("day"), rows, "day", True)) == 2
+    # Without the distances, only the null rates are left, and they take one scan for all splits.
+    none = spark.createDataFrame([], "column string, split string, drift double, unseen_rate double")
+    monkeypatch.setattr(monitoring, "drift_from_train", lambda *a: none)
+    assert scans(monitoring.feature_drift_by_split(spark, odd_dir)) == 1
+
+
+def test_drift_of_odd_values(spark):
+    known = [("a", 0.0), ("a", -0.0), ("a", 9.0), ("a", None), ("none", None)]
+    own = [("a", "x", -0.0), ("a", "x", 1.0), ("a", None, 1.0), ("a", "y", None), ("none", "x", 1.0), (None, "x", 1.0)]
+    got = value_drift(spark.createDataFrame(known, "column string, value double").where("value is not null"),
+                      spark.createDataFrame(own, "column string, day string, value double").where("value is not null"), "day", True).collect()
+    assert [(r.column, r.day, r.unseen_rate) for r in got] == [("a", "x", 0.5)] and got[0].drift == pytest.approx(1 / 3)

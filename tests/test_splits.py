@@ -69,6 +69,15 @@ def test_running_sum_with_hot_group(spark):
     assert list(out.cum) == list(expected)
 
 
+def test_running_sum_counts_ties_together(spark):
+    rows = [(i % 3, i // 9 % 5, None if i % 4 == 0 else 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "g long, t long, w long")
+    out = running_sum(df, ["t"], "w", "cum", by=["g"], tied="here", whole="all").toPandas()
+    for r in out.itertuples():
+        sums = {t: sum(w or 0 for g, u, w in rows if g == r.g and u == t) for t in range(5)}
+        assert (r.cum, r.here, r.all) == (sum(sums[t] for t in range(r.t + 1)), sums[r.t], sum(sums.values()))
+
+
 def test_samples_exact_and_seeded(events):
     a = sample_fraction(events, "id", 0.5, seed=42).toPandas()
     b = sample_fraction(events, "id", 0.5, seed=42).toPandas()
