op9_ngram_join: merge short lists at once, and survive blocks of near copies

Symptom: the query failed on 0.51 GB of documents, after the search for linked texts had taken 176 task seconds.
Evidence: the index was rebuilt from an empty list, of a type that numpy rejects, once all texts of a block were found. Nearly all lists were probed one by one in Python, even those of two or three rows.
Fix: an empty index has the right type; lists of up to 200 rows are merged by one count, and only longer ones are probed.
Effect: at 0.6 GB of input CPU 1382 -> 1069 s, shuffle 2.68 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 4.36 GB, longest task 22 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 19374 -> 10497 s, shuffle 58.47 -> 58.47 GB, spill 0.00 -> 0.00 GB, read 58.16 -> 57.91 GB, longest task 351 -> 190 s, peak JVM execution memory of a task 843 -> 843 MB.

@@ -29,6 +29,8 @@ BLOCK = 2_000
 SLICE_BYTES = 1 << 21
 #: Cost of probing a long list against merging it, as used to choose how many lists are long.
 PROBE = 0.01
+#: Lists of up to this many rows are always merged: probing one by one would cost more than their rows.
+MERGED = 200
 
 
 def needed(n):
@@ -49,7 +51,7 @@ class OverlapIndex:
     """Inverted lists over a block of sets."""
 
     def __init__(self, sets: list[np.ndarray]):
-        self.sizes = np.array([len(s) for s in sets])
+        self.sizes = np.array([len(s) for s in sets], np.int64)
         tokens = np.concatenate(sets) if sets else np.zeros(0, np.int64)
         rows = np.repeat(np.arange(len(sets)), self.sizes)
         order = np.argsort(tokens, kind="stable")
@@ -67,12 +69,17 @@ class OverlapIndex:
         if len(at) < least:
             return []
         lengths = self.ends[at] - self.starts[at]
-        at = at[np.argsort(lengths, kind="stable")]
-        n_long = min(int(least / (PROBE * math.log2(lengths.max() + 1) + 1)), least - 1)
-        lists = [self.rows[self.starts[i]:self.ends[i]] for i in at]
-        short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long:]
-        # The short lists are merged in one stable sort, which takes the place of a heap.
-        rows, both = np.unique(np.concatenate(short), return_counts=True)
+        order = np.argsort(lengths, kind="stable")
+        at, lengths = at[order], lengths[order]
+        n_long = min(int(least / (PROBE * math.log2(lengths[-1] + 1) + 1)), least - 1, int((lengths > MERGED).sum()))
+        n_short = len(at) - n_long
+        long = [self.rows[self.starts[i]:self.ends[i]] for i in at[n_short:]]
+        # The short lists are merged by counting their rows all at once, which takes the place of a heap.
+        sizes = lengths[:n_short]
+        first = np.repeat(self.starts[at[:n_short]] - np.cumsum(sizes) + sizes, sizes)
+        both = np.bincount(self.rows[first + np.arange(len(first))])
+        rows = np.flatnonzero(both)
+        both = both[rows]
         for i, other in enumerate([None, *long]):
             if other is not None:
                 both = both + (other[np.minimum(np.searchsorted(other, rows), len(other) - 1)] == rows)

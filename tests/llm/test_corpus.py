@@ -283,3 +283,19 @@ def test_slices_cover_all_rows():
     seen = [(row + i, data[a:b].tobytes()) for row, data, ends in hashing.text_slices(rows, 3)
             for i, (a, b) in enumerate(zip(ends, ends[1:]))]
     assert seen == [(0, b""), (1, b""), (2, "é".encode() * 50), (3, b"c")]
+
+
+def test_links_when_all_texts_of_a_block_are_found_at_once():
+    same = [np.arange(50, dtype=np.uint64)] * 20
+    assert sorted(b for _, b in overlap.spanning_links(same)) == list(range(1, 20))
+
+
+@pytest.mark.parametrize("merged", [0, 3, 1000])
+def test_overlap_search_finds_all_linked_sets(monkeypatch, merged):
+    monkeypatch.setattr(overlap, "MERGED", merged)
+    rng = np.random.default_rng(2)
+    sets = [np.unique(rng.choice(60, rng.integers(1, 60), False)).astype(np.uint64) for _ in range(150)]
+    index = overlap.OverlapIndex(sets)
+    for query in sets:
+        both = [len(np.intersect1d(query, s)) for s in sets]
+        assert index.search(query) == [i for i, s in enumerate(sets) if both[i] and 5 * both[i] >= 4 * (len(query) + len(s) - both[i])]
